@@ -73,18 +73,12 @@ def _typed(kind: str, var: Column, vtype: Column) -> Column:
     raise ValueError(kind)
 
 
-def with_decoding(lines: DataFrame, feed: str, line_col: str = "line") -> DataFrame:
-    """Add the feed's typed columns and ``reason`` (null for a valid line).
+def with_object(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Add ``_v`` (the parsed object, or null) and ``_problem`` (why it is not one, or null).
 
-    ``reason`` labels the first problem found: ``blank``, ``not_json``,
-    ``not_object``, ``trailing_text``, ``<member>_missing`` or
-    ``<member>_invalid``. Typed columns are null on invalid lines.
+    ``_problem`` is ``blank``, ``not_json``, ``not_object`` or ``trailing_text``.
     """
-    members = FEED_MEMBERS[feed]
-    names = ["fired_ts", *members]
-    base = lines.columns
-    keep = [F.col(c) for c in base]
-
+    keep = [F.col(c) for c in lines.columns]
     text = lines.select(*keep, F.trim(F.col(line_col), F.lit(_SPACE_CHARS)).alias("_text"))
     parsed = text.select(
         *keep, "_text", F.try_parse_json("_text").alias("_v"),
@@ -105,10 +99,23 @@ def with_decoding(lines: DataFrame, feed: str, line_col: str = "line") -> DataFr
         .when(~single, F.lit("trailing_text"))
         .alias("_problem"),
     )
+    return shape.select(*keep, F.when(F.col("_problem").isNull(), F.col("_v")).alias("_v"), "_problem")
+
+
+def with_decoding(lines: DataFrame, feed: str, line_col: str = "line") -> DataFrame:
+    """Add the feed's typed columns and ``reason`` (null for a valid line).
+
+    ``reason`` labels the first problem found: ``blank``, ``not_json``,
+    ``not_object``, ``trailing_text``, ``<member>_missing`` or
+    ``<member>_invalid``. Typed columns are null on invalid lines.
+    """
+    members = FEED_MEMBERS[feed]
+    names = ["fired_ts", *members]
+    keep = [F.col(c) for c in lines.columns]
+    shape = with_object(lines, line_col)
     vars_ = shape.select(
         *keep, "_problem",
-        *[F.when(F.col("_problem").isNull(), F.try_variant_get("_v", f"$.{n}", "variant")).alias(f"_m_{n}")
-          for n in names],
+        *[F.try_variant_get("_v", f"$.{n}", "variant").alias(f"_m_{n}") for n in names],
     )
     kinds = vars_.select(
         *keep, "_problem",
