@@ -1,0 +1,3 @@
+"""Reference SQL of the queries whose results SQL can state, collected by name."""
+
+ORACLE_SQL: dict[str, str] = {}
