@@ -156,3 +156,42 @@ def assign_time_buckets(spark: SparkSession, folder: str, width_ms: int = FIVE_M
 def unnest_tags(spark: SparkSession, folder: str) -> DataFrame:
     occ = feeds.tag_occurrences(spark, folder)
     return occ.select("file_id", "line_no", "position", F.col("time").alias("bucket"), "tag")
+
+
+# Reference SQL (DuckDB) of the queries whose results SQL states exactly.
+ACTIVITY_EVENTS_SQL = feeds.with_valid("SELECT file_id, line_no, fired_ts, user_id FROM activity", "unique")
+TAG_EVENTS_SQL = feeds.with_valid("SELECT file_id, line_no, fired_ts, tags FROM tag_events", "trends")
+REVENUE_EVENTS_SQL = feeds.with_valid(
+    "SELECT file_id, line_no, fired_ts, tx_id, amount FROM transactions", "revenue"
+)
+LINE_COUNTS_PER_FILE_SQL = feeds.with_valid(
+    """SELECT f.file_id, f.feed, f.path, f.modified_at, f.producer,
+              coalesce(l.n, 0) AS lines, coalesce(v.n, 0) AS valid_lines,
+              coalesce(l.n, 0) - coalesce(v.n, 0) AS invalid_lines
+       FROM feed_files f
+       LEFT JOIN (SELECT 'unique' AS feed, file_id, count(*) AS n FROM activity_lines GROUP BY ALL
+                  UNION ALL SELECT 'trends', file_id, count(*) FROM tag_lines GROUP BY ALL
+                  UNION ALL SELECT 'revenue', file_id, count(*) FROM revenue_lines GROUP BY ALL) l
+              USING (feed, file_id)
+       LEFT JOIN (SELECT 'unique' AS feed, file_id, count(*) AS n FROM activity GROUP BY ALL
+                  UNION ALL SELECT 'trends', file_id, count(*) FROM tag_events GROUP BY ALL
+                  UNION ALL SELECT 'revenue', file_id, count(*) FROM transactions GROUP BY ALL) v
+              USING (feed, file_id)""",
+    "unique", "trends", "revenue",
+)
+RENDERED_EVENT_TIME_SQL = feeds.with_valid(
+    """SELECT file_id, line_no, strftime(fired_ts, '%Y-%m-%dT%H:%M:%S.%g') || 'Z' AS iso_utc,
+              epoch_ms(fired_ts) AS epoch_ms FROM activity""",
+    "unique",
+)
+BUCKETED_EVENTS_SQL = feeds.with_valid(
+    f"""SELECT 'unique' AS feed, file_id, line_no, fired_ts, {feeds.bucket_sql('fired_ts')} AS bucket FROM activity
+        UNION ALL SELECT 'trends', file_id, line_no, fired_ts, {feeds.bucket_sql('fired_ts')} FROM tag_events
+        UNION ALL SELECT 'revenue', file_id, line_no, fired_ts, time FROM transactions""",
+    "unique", "trends", "revenue",
+)
+TAG_OCCURRENCES_SQL = feeds.with_valid(
+    f"""SELECT file_id, line_no, generate_subscripts(tags, 1) AS position,
+               {feeds.bucket_sql('fired_ts')} AS bucket, unnest(tags) AS tag FROM tag_events""",
+    "trends",
+)

@@ -178,3 +178,93 @@ def generic_bucketed_metric(spark: SparkSession, folder: str) -> DataFrame:
     return resume_in_two_runs(spark, folder, metric, "amount_by_hour").report().select(
         "time", "rows", "value_sum", "value_min", "value_max"
     )
+
+
+# Reference SQL (DuckDB) of the exact reports.
+_ARRIVAL_EVENTS = """
+    SELECT e.feed, e.fired_ts, f.modified_at, f.producer FROM (
+      SELECT 'unique' AS feed, file_id, fired_ts FROM activity
+      UNION ALL SELECT 'trends', file_id, fired_ts FROM tag_events
+      UNION ALL SELECT 'revenue', file_id, fired_ts FROM transactions) e
+    LEFT JOIN feed_files f ON f.file_id = e.file_id AND f.feed = e.feed"""
+LATE_ARRIVALS_PER_DAY_SQL = feeds.with_valid(
+    f"""SELECT feed, {feeds.bucket_sql('fired_ts', DAY_MS)} AS day, count(*) AS events,
+              count(*) FILTER (WHERE modified_at > {feeds.bucket_sql('fired_ts')} + INTERVAL 20 MINUTE) AS late_events,
+              count(*) FILTER (WHERE modified_at > {feeds.bucket_sql('fired_ts')} + INTERVAL 5 MINUTE + INTERVAL 24 HOUR)
+                AS very_late_events,
+              max((epoch_us(modified_at) - epoch_us(fired_ts)) / 1e6) AS max_delay_seconds
+       FROM ({_ARRIVAL_EVENTS}) GROUP BY ALL""",
+    "unique", "trends", "revenue",
+)
+PRODUCER_CLOCKS_SQL = feeds.with_valid(
+    f"""SELECT feed, producer, count(*) AS events,
+              count(*) FILTER (WHERE fired_ts > modified_at) AS ahead,
+              count(*) FILTER (WHERE epoch_us(modified_at) - epoch_us(fired_ts) > 3600e6) AS late_hour,
+              count(*) FILTER (WHERE fired_ts < TIMESTAMP '2000-01-01') AS before_2000,
+              count(*) FILTER (WHERE fired_ts > modified_at + INTERVAL 30 DAY) AS future_30d
+       FROM ({_ARRIVAL_EVENTS}) GROUP BY ALL""",
+    "unique", "trends", "revenue",
+)
+STATE_LOOKUPS_PER_FILE_SQL = feeds.with_valid(
+    f"""WITH fb AS (
+          SELECT DISTINCT e.feed, e.file_id, f.modified_at, {feeds.bucket_sql('e.fired_ts')} AS time FROM (
+            SELECT 'unique' AS feed, file_id, fired_ts FROM activity
+            UNION ALL SELECT 'trends', file_id, fired_ts FROM tag_events
+            UNION ALL SELECT 'revenue', file_id, fired_ts FROM transactions) e
+          JOIN feed_files f ON f.file_id = e.file_id AND f.feed = e.feed),
+        firsts AS (SELECT feed, time, arg_min(file_id, (modified_at, file_id)) AS first_file,
+                          min((modified_at, file_id)) AS first_key FROM fb GROUP BY ALL),
+        c AS (SELECT fb.file_id, count(*) AS buckets,
+                     count(*) FILTER (WHERE (fb.modified_at, fb.file_id) > firsts.first_key) AS known_buckets
+              FROM fb JOIN firsts USING (feed, time) GROUP BY fb.file_id)
+       SELECT f.feed, f.file_id, coalesce(c.buckets, 0) AS buckets, coalesce(c.known_buckets, 0) AS known_buckets,
+              coalesce(c.buckets, 0) - coalesce(c.known_buckets, 0) AS new_buckets
+       FROM feed_files f LEFT JOIN c USING (file_id)""",
+    "unique", "trends", "revenue",
+)
+_DAILY_USERS = f"SELECT {feeds.bucket_sql('fired_ts', DAY_MS)} AS day, count(DISTINCT user_id) AS users FROM activity GROUP BY 1"
+_DAILY_REVENUE = (f"SELECT {feeds.bucket_sql('time', DAY_MS)} AS day, sum(amount) AS revenue, count(*) AS transactions "
+                  "FROM kept GROUP BY 1")
+DAILY_OVERVIEW_SQL = feeds.with_valid(
+    f"""SELECT day, coalesce(u.users, 0) AS users, coalesce(r.revenue, 0)::BIGINT AS revenue,
+              coalesce(r.transactions, 0) AS transactions, coalesce(t.n, 0) AS tag_occurrences,
+              coalesce(k.top_tags, []) AS top_tags
+       FROM ({_DAILY_USERS}) u
+       FULL JOIN ({_DAILY_REVENUE}) r USING (day)
+       FULL JOIN (SELECT {feeds.bucket_sql('fired_ts', DAY_MS)} AS day, sum(len(tags)) AS n FROM tag_events GROUP BY 1) t
+            USING (day)
+       LEFT JOIN (SELECT day, list(tag ORDER BY rk) AS top_tags FROM (
+                    SELECT day, tag, row_number() OVER (PARTITION BY day ORDER BY count(*) DESC, tag) AS rk
+                    FROM (SELECT {feeds.bucket_sql('fired_ts', DAY_MS)} AS day, unnest(tags) AS tag FROM tag_events)
+                    GROUP BY day, tag) WHERE rk <= 3 GROUP BY day) k USING (day)""",
+    "unique", "trends", "revenue",
+)
+REVENUE_PER_ACTIVE_USER_SQL = feeds.with_valid(
+    f"""SELECT day, coalesce(u.users, 0) AS users, coalesce(r.revenue, 0)::BIGINT AS revenue,
+              CASE WHEN coalesce(u.users, 0) > 0 THEN coalesce(r.revenue, 0) / u.users END AS revenue_per_user
+       FROM ({_DAILY_USERS}) u FULL JOIN ({_DAILY_REVENUE}) r USING (day)""",
+    "unique", "revenue",
+)
+PEAK_REVENUE_BUCKETS_SQL = feeds.with_valid(
+    f"""SELECT row_number() OVER (ORDER BY revenue DESC, time) AS rank, time, revenue, transactions,
+              coalesce(u.users, 0) AS users
+       FROM (SELECT time, sum(amount)::BIGINT AS revenue, count(*) AS transactions FROM kept GROUP BY time
+             ORDER BY revenue DESC, time LIMIT 10) r
+       LEFT JOIN (SELECT {feeds.bucket_sql('fired_ts')} AS time, count(DISTINCT user_id) AS users FROM activity
+                  GROUP BY 1) u USING (time)""",
+    "unique", "revenue",
+)
+REDELIVERED_FILES_SQL = """
+WITH rows AS (
+  SELECT 'unique' AS feed, file_id, line_no, line FROM activity_lines
+  UNION ALL SELECT 'trends', file_id, line_no, line FROM tag_lines
+  UNION ALL SELECT 'revenue', file_id, line_no, line FROM revenue_lines),
+sets AS (
+  SELECT feed, file_id, string_agg(line_no || ':' || md5(line), ',' ORDER BY line_no, md5(line)) AS content,
+         count(*) AS lines
+  FROM (SELECT DISTINCT feed, file_id, line_no, line FROM rows) GROUP BY feed, file_id),
+ordered AS (
+  SELECT s.*, f.modified_at,
+         first_value(s.file_id) OVER (PARTITION BY s.feed, s.content ORDER BY f.modified_at, s.file_id) AS original
+  FROM sets s JOIN feed_files f ON f.file_id = s.file_id AND f.feed = s.feed)
+SELECT file_id, feed, original AS original_file_id, lines FROM ordered WHERE file_id <> original"""

@@ -169,3 +169,71 @@ def revenue_state_versions(spark: SparkSession, folder: str) -> DataFrame:
     path = run_folder(spark, "revenue_state_versions")
     versions.withColumn("day", F.to_date(bucket_start("time", DAY_MS))).write.partitionBy("day").parquet(path)
     return spark.read.parquet(path).select("file_id", "time", "revenue_after", "transactions_after")
+
+
+# Reference SQL (DuckDB) of the exact revenue reports. ``kept`` holds the one
+# counted row of each (bucket, tx_id) pair.
+EXACT_REVENUE_PER_BUCKET_SQL = feeds.with_valid(
+    "SELECT time, sum(amount)::BIGINT AS revenue, count(*) AS transactions FROM kept GROUP BY time", "revenue"
+)
+CROSS_BATCH_REVENUE_PER_BUCKET_SQL = feeds.with_valid(
+    """SELECT time, sum(amount)::BIGINT AS revenue, count(*) AS accepted_rows FROM (
+         SELECT t.* FROM transactions t JOIN kept k USING (time, tx_id)
+         WHERE t.modified_at = k.modified_at AND t.file_id = k.file_id) GROUP BY time""",
+    "revenue",
+)
+RAW_REVENUE_PER_BUCKET_SQL = feeds.with_valid(
+    "SELECT time, sum(amount)::BIGINT AS revenue, count(*) AS rows FROM transactions GROUP BY time", "revenue"
+)
+EXACT_REVENUE_PER_HOUR_SQL = feeds.with_valid(
+    f"""SELECT {feeds.bucket_sql('time', HOUR_MS)} AS hour, sum(amount)::BIGINT AS revenue, count(*) AS transactions
+        FROM kept GROUP BY 1""",
+    "revenue",
+)
+EXACT_REVENUE_PER_DAY_SQL = feeds.with_valid(
+    f"""SELECT {feeds.bucket_sql('time', DAY_MS)} AS day, sum(amount)::BIGINT AS revenue, count(*) AS transactions
+        FROM kept GROUP BY 1""",
+    "revenue",
+)
+GROSS_AND_REFUNDS_PER_BUCKET_SQL = feeds.with_valid(
+    """SELECT time, sum(CASE WHEN amount > 0 THEN amount ELSE 0 END)::BIGINT AS gross,
+              sum(CASE WHEN amount < 0 THEN amount ELSE 0 END)::BIGINT AS refunds,
+              sum(amount)::BIGINT AS net, count(*) FILTER (WHERE amount = 0) AS zero_rows
+       FROM kept GROUP BY time""",
+    "revenue",
+)
+FIRST_DELIVERY_FLAGS_SQL = feeds.with_valid(
+    """SELECT t.file_id, t.line_no, t.time, t.tx_id, t.amount,
+              (t.file_id = k.file_id AND t.line_no = k.line_no) AS kept,
+              (t.modified_at > k.modified_at OR (t.modified_at = k.modified_at AND t.file_id > k.file_id)) AS seen_before
+       FROM transactions t JOIN kept k USING (time, tx_id)""",
+    "revenue",
+)
+REDELIVERED_PAIRS_SQL = feeds.with_valid(
+    """SELECT time, tx_id, count(*) AS deliveries, count(DISTINCT t.file_id) AS files,
+              count(DISTINCT t.amount) AS amounts, any_value(k.file_id) AS first_file_id,
+              any_value(k.amount) AS kept_amount
+       FROM transactions t JOIN kept k USING (time, tx_id) GROUP BY time, tx_id HAVING count(*) >= 2""",
+    "revenue",
+)
+IDS_IN_SEVERAL_BUCKETS_SQL = feeds.with_valid(
+    """SELECT tx_id, count(*) AS buckets, min(time) AS first_time, max(time) AS last_time,
+              sum(amount)::BIGINT AS counted_amount FROM kept GROUP BY tx_id HAVING count(*) >= 2""",
+    "revenue",
+)
+REVENUE_AFTER_EACH_FILE_SQL = feeds.with_valid(
+    """SELECT file_id, time,
+              sum(coalesce(d.rev, 0)) OVER w::BIGINT AS revenue_after,
+              sum(coalesce(d.n, 0)) OVER w::BIGINT AS transactions_after
+       FROM (SELECT DISTINCT time, modified_at, file_id FROM transactions) s
+       LEFT JOIN (SELECT time, modified_at, file_id, sum(amount) AS rev, count(*) AS n FROM kept GROUP BY ALL) d
+            USING (time, modified_at, file_id)
+       WINDOW w AS (PARTITION BY time ORDER BY modified_at, file_id ROWS UNBOUNDED PRECEDING)""",
+    "revenue",
+)
+BLOOM_FILL_PER_BUCKET_SQL = feeds.with_valid(
+    f"""SELECT time, count(DISTINCT tx_id) AS ids, count(DISTINCT tx_id) > {bloom.DEFAULT_IDS} AS over_capacity,
+              pow(1 - exp(-{BLOOM_HASHES} * count(DISTINCT tx_id) / {BLOOM_BITS}.0), {BLOOM_HASHES}) AS fp_rate
+       FROM transactions GROUP BY time""",
+    "revenue",
+)

@@ -139,3 +139,33 @@ def tag_counts_replay_excess(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("occurrences"),
         F.sum(F.when(F.col("_replay"), 1).otherwise(0)).cast("long").alias("replayed_occurrences"),
     ).withColumn("share", F.col("replayed_occurrences") / F.col("occurrences"))
+
+
+# Reference SQL (DuckDB) of the exact tag reports.
+_OCC = f"SELECT {feeds.bucket_sql('fired_ts')} AS time, unnest(tags) AS tag FROM tag_events"
+EXACT_TAG_COUNTS_SQL = feeds.with_valid(
+    f"SELECT time, tag, count(*) AS occurrences FROM ({_OCC}) GROUP BY ALL", "trends"
+)
+TOP_TAGS_PER_BUCKET_SQL = feeds.with_valid(
+    f"""SELECT time, rank, tag, occurrences FROM (
+          SELECT time, tag, occurrences, row_number() OVER (PARTITION BY time ORDER BY occurrences DESC, tag) AS rank
+          FROM (SELECT time, tag, count(*) AS occurrences FROM ({_OCC}) GROUP BY ALL)) WHERE rank <= 10""",
+    "trends",
+)
+TOP_TAGS_OVERALL_SQL = feeds.with_valid(
+    f"""SELECT rank, tag, occurrences, occurrences / sum(occurrences) OVER () AS share FROM (
+          SELECT tag, occurrences, row_number() OVER (ORDER BY occurrences DESC, tag) AS rank
+          FROM (SELECT tag, count(*) AS occurrences FROM ({_OCC}) GROUP BY ALL)) QUALIFY rank <= 20""",
+    "trends",
+)
+HOURLY_TAG_RISES_SQL = feeds.with_valid(
+    f"""WITH c AS (SELECT {feeds.bucket_sql('fired_ts', HOUR_MS)} AS hour, unnest(tags) AS tag FROM tag_events),
+         n AS (SELECT hour, tag, count(*) AS occurrences FROM c GROUP BY ALL),
+         r AS (SELECT a.hour, a.tag, a.occurrences, coalesce(b.occurrences, 0) AS previous,
+                      a.occurrences - coalesce(b.occurrences, 0) AS rise
+               FROM n a LEFT JOIN n b ON b.hour = a.hour - INTERVAL 1 HOUR AND b.tag = a.tag)
+       SELECT hour, rank, tag, occurrences, previous, rise FROM (
+         SELECT *, row_number() OVER (PARTITION BY hour ORDER BY rise DESC, occurrences DESC, tag) AS rank
+         FROM r WHERE rise > 0) WHERE rank <= 5""",
+    "trends",
+)

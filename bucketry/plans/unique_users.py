@@ -120,3 +120,14 @@ def resume_in_two_runs(spark: SparkSession, folder: str, metric, name: str, spli
 
 def unique_users_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
     return resume_in_two_runs(spark, folder, unique_users(), "unique_users_resume").report()
+
+
+# Reference SQL (DuckDB) of the exact counts.
+EXACT_USERS_PER_BUCKET_SQL = feeds.with_valid(
+    f"SELECT {feeds.bucket_sql('fired_ts')} AS time, count(DISTINCT user_id) AS users FROM activity GROUP BY 1",
+    "unique",
+)
+EXACT_USERS_PER_DAY_SQL = feeds.with_valid(
+    f"SELECT {feeds.bucket_sql('fired_ts', DAY_MS)} AS day, count(DISTINCT user_id) AS users FROM activity GROUP BY 1",
+    "unique",
+)
