@@ -19,6 +19,10 @@ from bucketry.session import run_folder
 from bucketry.sources.tables import read_feed_files
 
 
+# Largest epoch milliseconds a timestamp holds (microseconds in a signed long).
+MAX_EPOCH_MILLIS = 9_223_372_036_854_775
+
+
 def _write_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write a result as a Parquet table under the run folder and read it back."""
     path = run_folder(spark, name)
@@ -134,7 +138,8 @@ def normalize_event_time(spark: SparkSession, folder: str) -> DataFrame:
         stage = stage.select("file_id", "line_no", "_m", F.schema_of_variant("_m").alias("_k"))
         fired = (
             F.when(F.col("_k") == "STRING", parse_iso_utc(F.try_variant_get("_m", "$", "string")))
-            .when(F.col("_k").isin("BIGINT", "INT", "SMALLINT", "TINYINT"),
+            .when(F.col("_k").isin("BIGINT", "INT", "SMALLINT", "TINYINT")
+                  & F.try_variant_get("_m", "$", "bigint").between(-MAX_EPOCH_MILLIS, MAX_EPOCH_MILLIS),
                   F.timestamp_millis(F.try_variant_get("_m", "$", "bigint")))
         )
         parts.append(stage.select(F.lit(feed).alias("feed"), "file_id", "line_no", fired.alias("fired_utc")))
