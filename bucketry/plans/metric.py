@@ -106,16 +106,22 @@ class IncrementalRun:
 
         The batch is persisted because the step reads it several times (the
         touched buckets, the lookup and the aggregation), and released after
-        the version is written.
+        the version is written. A first batch on empty state skips the lookup.
         """
         events = events.persist()
         try:
-            days = touched_days(events)
-            if not days:
+            stored = {name: table.exists() for name, table in self.tables.items()}
+            if any(stored.values()):
+                days = touched_days(events)
+                if not days:
+                    return
+            elif events.isEmpty():
                 return
+            else:
+                days = None
             touched = events.select("time").distinct()
             previous = {
-                name: (table.lookup(touched, run, batch, days) if table.exists() else self._empty(name))
+                name: (table.lookup(touched, run, batch, days) if stored[name] else self._empty(name))
                 for name, table in self.tables.items()
             }
             for name, rows in self.metric.step(events, previous).items():

@@ -78,12 +78,24 @@ def duplicate_files(spark: SparkSession, folder: str) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-def _top_tag_per(occ: DataFrame, key: str) -> DataFrame:
-    """``key, top_tag``: most occurrences, ties by tag, as one partial aggregation."""
-    counts = occ.groupBy(key, "tag").agg(F.count(F.lit(1)).alias("n"))
-    return counts.groupBy(key).agg(F.min(F.struct((-F.col("n")).alias("_neg"), "tag")).alias("_m")).select(
-        key, F.col("_m.tag").alias("top_tag")
-    )
+def _tag_counts(spark: SparkSession, folder: str, width_ms: int, key: str) -> DataFrame:
+    """``key, tag, n`` from one pass over the tag feed.
+
+    ``explode_outer`` keeps events with an empty tag array as a row with a
+    null tag, so periods holding only such events still appear.
+    """
+    ev = feeds.bucketed(spark, folder, "trends", width_ms).withColumnRenamed("time", key)
+    occ = ev.select(key, F.explode_outer("tags").alias("tag"))
+    return occ.groupBy(key, "tag").agg(F.count(F.lit(1)).alias("n"))
+
+
+def _tag_volume_and_top(counts: DataFrame, key: str) -> DataFrame:
+    """``key, tag_occurrences, top_tag``: most occurrences, ties by tag, null when none."""
+    tagged = F.col("tag").isNotNull()
+    return counts.groupBy(key).agg(
+        F.sum(F.when(tagged, F.col("n")).otherwise(0)).cast("long").alias("tag_occurrences"),
+        F.min(F.when(tagged, F.struct((-F.col("n")).alias("_neg"), "tag"))).alias("_m"),
+    ).select(key, "tag_occurrences", F.col("_m.tag").alias("top_tag"))
 
 
 def bucket_overview(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,10 +104,8 @@ def bucket_overview(spark: SparkSession, folder: str) -> DataFrame:
         "time", distinct.estimate("sketch").alias("users")
     )
     rev = revenue.exact_totals(transactions(spark, folder))
-    tag_ev = feeds.bucketed(spark, folder, "trends")
-    volume = tag_ev.groupBy("time").agg(F.sum(F.size("tags")).cast("long").alias("tag_occurrences"))
-    top = _top_tag_per(feeds.tag_occurrences(spark, folder), "time")
-    out = users.join(rev, "time", "full").join(volume, "time", "full").join(top, "time", "left")
+    tags = _tag_volume_and_top(_tag_counts(spark, folder, 300_000, "time"), "time")
+    out = users.join(rev, "time", "full").join(tags, "time", "full")
     return out.select(
         "time",
         F.coalesce("users", F.lit(0.0)).alias("users"),
@@ -120,12 +130,14 @@ def _daily_users(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_overview(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
     """One exact row per UTC day: users, revenue, tag volume and the top ``k`` tags."""
-    tag_ev = feeds.bucketed(spark, folder, "trends", DAY_MS).withColumnRenamed("time", "day")
-    volume = tag_ev.groupBy("day").agg(F.sum(F.size("tags")).cast("long").alias("tag_occurrences"))
-    occ = tag_ev.select("day", F.explode("tags").alias("tag"))
-    counts = occ.groupBy("day", "tag").agg(F.count(F.lit(1)).alias("n"))
+    counts = _tag_counts(spark, folder, DAY_MS, "day")
+    volume = counts.groupBy("day").agg(
+        F.sum(F.when(F.col("tag").isNotNull(), F.col("n")).otherwise(0)).cast("long").alias("tag_occurrences")
+    )
     order = Window.partitionBy("day").orderBy(F.desc("n"), F.asc("tag"))
-    top = counts.withColumn("_r", F.row_number().over(order)).where(F.col("_r") <= k).groupBy("day").agg(
+    top = counts.where(F.col("tag").isNotNull()).withColumn("_r", F.row_number().over(order)).where(
+        F.col("_r") <= k
+    ).groupBy("day").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("_r", "tag"))), lambda x: x["tag"]).alias("top_tags")
     )
     out = (
