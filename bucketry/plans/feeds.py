@@ -102,7 +102,7 @@ __all__ = [
 ]
 
 
-# Reference SQL (DuckDB, over the landed tables registered as views) of the
+# Expected-result SQL (DuckDB, over the landed tables registered as views) of the
 # valid events of each feed. json_valid rejects text after the object but
 # accepts trailing commas and NaN, so those are refused separately.
 _SQL_TEXT = "trim(line, chr(32) || chr(9) || chr(13) || chr(10))"

@@ -163,7 +163,7 @@ def unnest_tags(spark: SparkSession, folder: str) -> DataFrame:
     return occ.select("file_id", "line_no", "position", F.col("time").alias("bucket"), "tag")
 
 
-# Reference SQL (DuckDB) of the queries whose results SQL states exactly.
+# Expected-result SQL (DuckDB) of the queries whose results SQL states exactly.
 ACTIVITY_EVENTS_SQL = feeds.with_valid("SELECT file_id, line_no, fired_ts, user_id FROM activity", "unique")
 TAG_EVENTS_SQL = feeds.with_valid("SELECT file_id, line_no, fired_ts, tags FROM tag_events", "trends")
 REVENUE_EVENTS_SQL = feeds.with_valid(

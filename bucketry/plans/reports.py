@@ -192,7 +192,7 @@ def generic_bucketed_metric(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) of the exact reports.
+# Expected-result SQL (DuckDB) of the exact reports.
 _ARRIVAL_EVENTS = """
     SELECT e.feed, e.fired_ts, f.modified_at, f.producer FROM (
       SELECT 'unique' AS feed, file_id, fired_ts FROM activity

@@ -171,7 +171,7 @@ def revenue_state_versions(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path).select("file_id", "time", "revenue_after", "transactions_after")
 
 
-# Reference SQL (DuckDB) of the exact revenue reports. ``kept`` holds the one
+# Expected-result SQL (DuckDB) of the exact revenue reports. ``kept`` holds the one
 # counted row of each (bucket, tx_id) pair.
 EXACT_REVENUE_PER_BUCKET_SQL = feeds.with_valid(
     "SELECT time, sum(amount)::BIGINT AS revenue, count(*) AS transactions FROM kept GROUP BY time", "revenue"

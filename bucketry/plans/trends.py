@@ -141,7 +141,7 @@ def tag_counts_replay_excess(spark: SparkSession, folder: str) -> DataFrame:
     ).withColumn("share", F.col("replayed_occurrences") / F.col("occurrences"))
 
 
-# Reference SQL (DuckDB) of the exact tag reports.
+# Expected-result SQL (DuckDB) of the exact tag reports.
 _OCC = f"SELECT {feeds.bucket_sql('fired_ts')} AS time, unnest(tags) AS tag FROM tag_events"
 EXACT_TAG_COUNTS_SQL = feeds.with_valid(
     f"SELECT time, tag, count(*) AS occurrences FROM ({_OCC}) GROUP BY ALL", "trends"

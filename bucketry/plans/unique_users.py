@@ -3,7 +3,7 @@
 The stored table holds one 12-bit HLL sketch per 5-minute bucket. Roll-ups
 to hours, days, 7-day periods, a sliding hour or the whole span merge stored
 sketches only; the raw lines are read once, by the backfill that builds the
-table. Exact counts (``count(DISTINCT)``) are the reference answers used to
+table. Exact counts (``count(DISTINCT)``) are the answers used to
 audit the sketches.
 """
 
@@ -122,7 +122,7 @@ def unique_users_incremental_merge(spark: SparkSession, folder: str) -> DataFram
     return resume_in_two_runs(spark, folder, unique_users(), "unique_users_resume").report()
 
 
-# Reference SQL (DuckDB) of the exact counts.
+# Expected-result SQL (DuckDB) of the exact counts.
 EXACT_USERS_PER_BUCKET_SQL = feeds.with_valid(
     f"SELECT {feeds.bucket_sql('fired_ts')} AS time, count(DISTINCT user_id) AS users FROM activity GROUP BY 1",
     "unique",

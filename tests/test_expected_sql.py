@@ -3,7 +3,7 @@ import os
 import pytest
 
 from bucketry.plans import ingest, reports, revenue_jobs, trends, unique_users
-from reference_check import compare, duck
+from sql_check import compare, duck
 
 CASES = [
     ("ingest_activity", ingest.ingest_activity, ingest.ACTIVITY_EVENTS_SQL),
@@ -46,7 +46,7 @@ def con(sf001):
 
 
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
-def test_query_matches_reference_sql(spark, sf001, con, name, query, sql):
+def test_query_matches_expected_sql(spark, sf001, con, name, query, sql):
     got, want = compare(query(spark, sf001), con, sql)
     assert len(got) == len(want), name
     assert got == want, name
