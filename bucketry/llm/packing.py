@@ -32,6 +32,19 @@ OPEN_SEQUENCES = 2048
 GROUP_PIECES = 50_000
 #: Words whose ids a worker process keeps at hand.
 KEPT_WORDS = 500_000
+MARKS = "".join(chr(b) for b in range(33, 127) if not chr(b).isalnum())
+
+
+def word_parts(word: str) -> tuple[str, str]:
+    """A word and the ASCII marks at its end, which the vocabulary never joins.
+
+    Capitals of ASCII words are made small, as the vocabulary does. Words with
+    the start of a special token stay whole.
+    """
+    core = word.rstrip(MARKS)
+    if core == word or not core or not core[-1].lower()[-1].isalnum() or "<|" in word:
+        core = word
+    return core.lower() if core.isascii() and "<|" not in core else core, word[len(core) :]
 
 
 class WordIds(dict):
@@ -48,9 +61,12 @@ class WordIds(dict):
     def learn(self, words: set[str]) -> None:
         if len(self) > KEPT_WORDS:
             self.clear()
-        new = [w for w in words if w not in self]
-        for word, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self[word] = np.array(found.ids, dtype="<u4").tobytes()
+        new = {w: word_parts(w) for w in words if w not in self}
+        parts = list({p for pair in new.values() for p in pair if p not in self})
+        for part, found in zip(parts, self._tokenizer.encode_batch_fast(parts, add_special_tokens=False)):
+            self[part] = np.array(found.ids, dtype="<u4").tobytes()
+        for word, (core, marks) in new.items():
+            self[word] = self[core] + self[marks]
 
     def of(self, texts: list[str | None]) -> list[bytes]:
         split = [(t or "").replace("\n", " ").split(" ") for t in texts]
