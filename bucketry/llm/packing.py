@@ -9,6 +9,7 @@ fullest closes first.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -31,7 +32,7 @@ END_ID = 1
 OPEN_SEQUENCES = 2048
 GROUP_PIECES = 50_000
 #: Words whose ids a worker process keeps at hand.
-KEPT_WORDS = 500_000
+KEPT_WORDS = 1_200_000
 MARKS = "".join(chr(b) for b in range(33, 127) if not chr(b).isalnum())
 
 
@@ -56,6 +57,7 @@ class WordIds(dict):
 
     def __init__(self, definition: str):
         super().__init__()
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks run side by side already
         self._tokenizer = Tokenizer.from_str(definition)
 
     def learn(self, words: set[str]) -> None:
