@@ -19,7 +19,7 @@ DAY_MS = 86_400_000
 WEEK_MS = 604_800_000
 
 # Accepted text form: date, 'T', time, 1-9 fraction digits, then Z or an offset.
-ISO_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2})\.([0-9]{1,9})(Z|[+-][0-9]{2}:[0-9]{2})$"
+ISO_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2})\.([0-9]{1,9})(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 _RENDER_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 

@@ -39,8 +39,9 @@ _STRING_LITERAL = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _NOT_BRACKET = r"[^\[\]{}]"
 # Bracket skeletons of objects nested at most three deep. For these the first
 # bracket closes last, so nothing can follow the object; other shapes are
-# checked against the parsed value written back.
-_SHALLOW_OBJECT = r"^\{(?:\[\]|\{(?:\[\]|\{\})*\}|\[(?:\[\]|\{\})*\])*\}$"
+# checked against the parsed value written back. The repeats never give back
+# what they matched, so a long array doesn't recurse.
+_SHALLOW_OBJECT = r"^\{(?:\[\]|\{(?:\[\]|\{\})*+\}|\[(?:\[\]|\{\})*+\])*+\}\z"
 
 INT_MIN = -2_147_483_648
 INT_MAX = 2_147_483_647

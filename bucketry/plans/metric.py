@@ -94,7 +94,8 @@ class IncrementalRun:
         self.metric = metric
         self.folder = folder.rstrip("/")
         self.tables = {
-            name: StateTable(spark, f"{self.folder}/{name}", kind) for name, (kind, _) in metric.state.items()
+            name: StateTable(spark, f"{self.folder}/{name}", columns, kind)
+            for name, (kind, columns) in metric.state.items()
         }
 
     def _empty(self, name: str) -> DataFrame:
@@ -129,6 +130,12 @@ class IncrementalRun:
         finally:
             events.unpersist()
 
+    def compact(self) -> None:
+        """Snapshot every stored table between two batches; see :meth:`StateTable.compact`."""
+        for table in self.tables.values():
+            if table.exists():
+                table.compact()
+
     def current(self) -> dict[str, DataFrame]:
         """The stored state now: latest row per bucket (or all rows for append tables)."""
         return {

@@ -1,7 +1,7 @@
 """Versioned per-bucket state tables in Parquet.
 
 A state table is a folder of versions, laid out as
-``<path>/run=<r>/batch=<b>/day=<yyyy-mm-dd>/part-*.parquet``. A run is one
+``<path>/run=<r>/batch=<b>/day=<days since 1970>/part-*.parquet``. A run is one
 writer (a backfill, an incremental run or a streaming query with its own
 checkpoint); a batch is one step of that writer. Each version holds the new
 rows of the buckets that step touched, partitioned by the bucket's UTC day.
@@ -13,7 +13,10 @@ rows of the buckets that step touched, partitioned by the bucket's UTC day.
   versions before its own. The touched days prune partitions at the scan,
   and a semi join keeps only the touched buckets.
 * Reading: the current table is the latest version of each bucket, found
-  with ``max_by`` over ``(run, batch)``, a partial aggregation.
+  with ``max_by`` over the versions, a partial aggregation.
+* Snapshots: the current rows of all buckets, written beside the versions
+  under ``<path>-snapshots``. A snapshot counts as later than the batch it was
+  taken after and earlier than the next one, so a running writer goes on.
 
 Tables of kind ``append`` (the seen-id sets of exact revenue) keep all
 versions: their rows are added once, in the version that first saw them.
@@ -28,10 +31,7 @@ from pyspark.sql import functions as F
 
 from bucketry.functions.event_time import day_of
 
-VERSION = ["run", "batch"]
-
-# Above this many touched days the lookup relies on the semi join alone.
-MAX_PRUNED_DAYS = 10_000
+VERSION = ["run", "batch", "snapshot"]
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -48,6 +48,7 @@ class StateTable:
 
     spark: SparkSession
     path: str
+    columns: str  # the columns after ``time``, as DDL
     kind: str = "latest"  # "latest": one current row per bucket; "append": all rows count
 
     def exists(self) -> bool:
@@ -55,16 +56,27 @@ class StateTable:
 
     def write(self, rows: DataFrame, run: int, batch: int) -> None:
         """Write the rows of one version, replacing that version if it exists."""
-        (
-            rows.withColumn("day", day_of("time"))
-            .write.mode("overwrite")
-            .partitionBy("day")
-            .parquet(f"{self.path}/run={int(run)}/batch={int(batch)}")
-        )
+        self._write(rows, f"{self.path}/run={int(run)}/batch={int(batch)}")
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        rows.withColumn("day", F.unix_date(day_of("time"))).write.mode("overwrite").partitionBy("day").parquet(path)
 
     def versions(self) -> DataFrame:
-        """Every stored row with its ``run``, ``batch`` and ``day``."""
-        return self.spark.read.option("basePath", self.path).parquet(self.path)
+        """Every stored row with its ``run``, ``batch``, ``snapshot`` and ``day``.
+
+        The schema is given, so a folder in which a first write was cut short
+        reads as empty.
+        """
+        schema = f"time timestamp, {self.columns}, run int, batch int, day int"
+        stored = self.spark.read.schema(schema).option("basePath", self.path).parquet(self.path).withColumn("snapshot", F.lit(0))
+        if not path_exists(self.spark, self._snapshots):
+            return stored
+        taken = self.spark.read.schema(schema).option("basePath", self._snapshots).parquet(self._snapshots)
+        return stored.unionByName(taken.withColumn("snapshot", F.lit(1)))
+
+    @property
+    def _snapshots(self) -> str:
+        return f"{self.path}-snapshots"
 
     def _before(self, rows: DataFrame, run: int | None, batch: int | None) -> DataFrame:
         if run is None:
@@ -74,7 +86,7 @@ class StateTable:
     def current(self, run: int | None = None, batch: int | None = None) -> DataFrame:
         """The table as of before version ``(run, batch)`` (or now): rows without version columns."""
         rows = self._before(self.versions(), run, batch)
-        cols = [c for c in rows.columns if c not in ("time", "run", "batch", "day")]
+        cols = [c for c in rows.columns if c not in ("time", "day", *VERSION)]
         if self.kind == "append":
             return rows.select("time", *cols)
         latest = F.max_by(F.struct(*cols), F.struct(*VERSION))
@@ -83,25 +95,28 @@ class StateTable:
     def lookup(self, touched: DataFrame, run: int, batch: int, days: list | None = None) -> DataFrame:
         """Stored rows of the ``touched`` buckets (a frame with ``time``) before ``(run, batch)``."""
         rows = self._before(self.versions(), run, batch)
-        if days is not None and len(days) <= MAX_PRUNED_DAYS:
+        if days is not None:
             rows = rows.where(F.col("day").isin(days))
         rows = rows.join(touched.select("time").distinct(), "time", "left_semi")
-        cols = [c for c in rows.columns if c not in ("time", "run", "batch", "day")]
+        cols = [c for c in rows.columns if c not in ("time", "day", *VERSION)]
         if self.kind == "append":
             return rows.select("time", *cols)
         latest = F.max_by(F.struct(*cols), F.struct(*VERSION))
         return rows.groupBy("time").agg(latest.alias("_s")).select("time", "_s.*")
 
-    def compact(self, run: int, batch: int = 0) -> None:
-        """Write the current rows as a single new version (a snapshot).
+    def compact(self) -> None:
+        """Write a snapshot of the current rows after the newest version.
 
-        Readers keep working, because the snapshot is simply the newest
-        version of every bucket; older versions can then be dropped by
-        retention outside the job.
+        The writer goes on with its next batch, and a batch replayed after the
+        snapshot leads to the same rows. Once a snapshot is complete, older
+        versions may be removed by retention outside the job. Tables whose rows
+        all count hold nothing that is out of date, so they stay as they are.
         """
-        self.write(self.current(), run, batch)
+        newest = self.versions().agg(F.max(F.struct("run", "batch"))).first()[0]
+        if self.kind == "latest" and newest is not None:
+            self._write(self.current(), f"{self._snapshots}/run={newest['run']}/batch={newest['batch']}")
 
 
-def touched_days(batch: DataFrame) -> list:
-    """The UTC days a batch touches (bounded by the calendar, not by rows)."""
-    return [r[0] for r in batch.select(day_of("time").alias("d")).distinct().collect()]
+def touched_days(batch: DataFrame) -> list[int]:
+    """The UTC days a batch touches, counted from 1970 (bounded by the calendar, not by rows)."""
+    return [r[0] for r in batch.select(F.unix_date(day_of("time")).alias("d")).distinct().collect()]

@@ -126,3 +126,12 @@ def test_matches_plain_decoder_on_tables(spark, data_dir, folder, feed):
     assert set(got) == set(want)
     for k, v in want.items():
         assert got[k] == v, k
+
+
+def test_long_nested_arrays_and_line_breaks(spark):
+    # Made-up lines: a member with very many items, text behind such an object, and a time that ends in a line break.
+    items = ",".join(["{}"] * 200_000)
+    event = '{"fired_ts":"2026-02-03T10:00:01.123Z","user_id":"u","ctx":[%s]}' % items
+    late = '{"fired_ts":"2026-02-03T10:00:01.123456Z\\n","user_id":"u"}'
+    lines = spark.createDataFrame([(1, 1, event), (1, 2, event + " {}"), (1, 3, late)], "file_id long, line_no int, line string")
+    assert [r.line_no for r in decode_lines(lines, "unique").collect()] == [1]

@@ -2,6 +2,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from bucketry.functions.event_time import parse_iso_utc
 from bucketry.plans.metric import IncrementalRun
 from bucketry.plans.metrics import revenue_exact, unique_users
 from bucketry.session import run_folder
@@ -63,3 +64,41 @@ def test_exact_revenue_across_runs_matches_one_run(spark):
     a = sorted(map(tuple, once.report().collect()))
     b = sorted(map(tuple, split.report().collect()))
     assert a == b == [(T0, 12, 3), (T0 + dt.timedelta(minutes=5), 9, 1)]
+
+
+def test_state_starts_after_a_first_write_that_was_cut_short(spark):
+    metric = unique_users()
+    run = IncrementalRun(spark, metric, run_folder(spark, "test_cut_short"))
+    # What a crashed writer leaves: the version's folder with an unfinished attempt.
+    spark.range(1).write.parquet(f"{run.tables['summary'].path}/run=0/batch=0/_temporary/0")
+    run.apply(metric.events(_activity(spark, [(0, "a"), (1, "b")])), 0, 0)
+    assert _users(run) == {"2015-05-01 10:00": 2.0}
+
+
+def test_events_in_extreme_years_join_stored_state(spark):
+    metric = unique_users()
+    run = IncrementalRun(spark, metric, run_folder(spark, "test_years"))
+    texts = ["0000-06-01T00:00:00.0Z", "9999-12-31T23:59:59.9-08:00", "2015-05-01T10:00:00.0Z"]
+    far = spark.createDataFrame([(t, "a") for t in texts], "text string, user_id string").select(
+        parse_iso_utc("text").alias("fired_ts"), "user_id")
+    for batch in range(3):
+        run.apply(metric.events(far), 0, batch)
+    stored = run.report().select(F.unix_millis("time").alias("ms"), "users").collect()
+    assert len(stored) == 3 and {r.users for r in stored} == {1.0}
+
+
+def test_compacting_between_batches_changes_nothing(spark):
+    metric = revenue_exact()
+    columns = "fired_ts timestamp, tx_id string, amount int, modified_at timestamp, file_id bigint, line_no int"
+    batches = [[("a", 10), ("b", 5)], [("b", 5), ("c", 1)], [("a", 10), ("d", 2)]]
+    results, seen = [], []
+    for compacting in (False, True):
+        run = IncrementalRun(spark, metric, run_folder(spark, "test_compact"))
+        for b, rows in enumerate(batches):
+            run.apply(metric.events(spark.createDataFrame([(T0, t, a, T0, b, i) for i, (t, a) in enumerate(rows)], columns)), 0, b)
+            if compacting:
+                run.compact()
+        results.append(sorted(map(tuple, run.report().collect())))
+        seen.append(sorted(t.count() for t in run.current().values()))
+    assert results[0] == results[1] == [(T0, 18, 4)]
+    assert seen[0] == seen[1] == [1, 4]
