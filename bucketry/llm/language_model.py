@@ -95,9 +95,25 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "word string, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
 
+def most_frequent(counts: DataFrame, most: int = KNOWN_WORDS) -> DataFrame:
+    """The frequent words of ``counts`` (word, count), at most ``most``.
+
+    They are all words from some count on. That count comes from a histogram,
+    so no task has to sort or return a long list of its own.
+    """
+    step = F.floor(F.log2("count") * 16).alias("step")
+    least, total = 0, 0
+    for r in sorted(counts.groupBy(step).agg(F.count("*").alias("n")).collect(), reverse=True):
+        total += r["n"]
+        if total > most:
+            least = r["step"] + 1
+            break
+    return counts.where(step >= least)
+
+
 def vocabulary(counts: DataFrame) -> Vocabulary:
     """The bounded part of the word counts (word, count) that every task gets."""
-    top = counts.orderBy(F.desc("count"), "word").limit(KNOWN_WORDS).toPandas().sort_values(["count", "word"], ascending=[False, True])
+    top = most_frequent(counts).toPandas().sort_values(["count", "word"], ascending=[False, True])
     own = top["word"][:FREQUENT_WORDS].tolist()
     others = counts.join(F.broadcast(counts.sparkSession.createDataFrame([(w,) for w in own], "word string")), "word", "left_anti") if own else counts
     ending = F.expr(f"right(word, {ENDING_LETTERS})").alias("ending")
@@ -240,8 +256,9 @@ def first_model(texts: list[np.ndarray], background: np.ndarray) -> Markov:
 
 
 def train(texts: DataFrame, background: np.ndarray, rounds: int = ROUNDS) -> Markov:
-    """Baum-Welch over all of ``texts`` (classes). A bounded draw of them only gives the start."""
-    drawn = texts.select("classes", F.xxhash64("classes").alias("draw")).orderBy("draw").limit(SEED_TEXTS).toArrow()["classes"]
+    """Baum-Welch over all of ``texts`` (doc_id, classes). A draw of about SEED_TEXTS only gives the start."""
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(max(texts.count(), 1)))
+    drawn = texts.where(draw < SEED_TEXTS).orderBy("doc_id").select("classes").toArrow()["classes"]
     model = first_model([np.array(c.as_py()) for c in drawn], background)
     for _ in range(rounds):
         shared = texts.sparkSession.sparkContext.broadcast(model)
