@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bucketry.llm.tables import read_documents, saved
+from bucketry.operators.hot_keys import join_summaries
 
 SHARDS = 24
 #: Each dimension has at most so many values, and ties are cut at so many places.
@@ -54,8 +55,9 @@ def metadata(docs: DataFrame) -> DataFrame:
     rows = saved(docs.select(
         F.col("doc_id").cast("long"), (F.octet_length(text).cast("long") + 8).alias("size"), F.crc32(text).alias("text_crc32"),
         F.xxhash64(text).alias("text_hash"), place("source").alias("source_place"), place("lang").alias("lang_place")), "document-sizes")
-    groups = rows.groupBy("text_hash").agg(F.min("source_place").alias("source"), F.min("lang_place").alias("lang"))
-    return rows.join(groups, "text_hash").select(
+    groups = rows.groupBy("text_hash").agg(
+        F.count("*").alias("copies"), F.min("source_place").alias("source"), F.min("lang_place").alias("lang"))
+    return join_summaries(rows, groups, ["text_hash"], "copies", F.xxhash64("doc_id", F.lit(3))).select(
         "doc_id", "size", "text_crc32", F.array("source", "lang", F.floor(F.log2("size") * 64).cast("int")).alias("at"),
         place("text_hash").alias("text_place"), place("doc_id", F.lit(1)).alias("row_place"))
 
