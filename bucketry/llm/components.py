@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bucketry.llm.tables import saved
+from bucketry.operators.hot_keys import join_summaries
 
 
 def _with_least_neighbour(links: DataFrame) -> DataFrame:
     """Each link (node, other) with ``least``, the smallest of the node and its neighbours.
 
     A sum and a join instead of a window, so that a node with very many links
-    is reduced before the shuffle and its rows can be split after it.
+    is reduced before the shuffle and its rows are spread after it.
     """
-    least = links.groupBy("node").agg(F.min("other").alias("least"))
-    return links.join(least, "node").withColumn("least", F.least("node", "least"))
+    least = links.groupBy("node").agg(F.count("*").alias("links"), F.min("other").alias("least"))
+    return join_summaries(links, least, ["node"], "links", F.xxhash64("other")).withColumn("least", F.least("node", "least"))
 
 
 def smallest_reachable(edges: DataFrame) -> DataFrame:
