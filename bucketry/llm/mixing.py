@@ -102,11 +102,11 @@ def mix(rows: DataFrame, most: int = MOST_COPIES) -> DataFrame:
     empty table gives an empty result.
     """
     units = saved(rows.select("doc_id", "source", "size"), "document-words")
-    targets = source_targets(units.groupBy("source").agg(F.sum("size").alias("source_size")), most)
+    targets = saved(source_targets(units.groupBy("source").agg(F.sum("size").alias("source_size")), most), "source-targets")
     share = F.when(F.col("source_size") > 0, F.least(F.col("target") / F.col("source_size"), F.lit(float(most)))).otherwise(0.0)
     groups = max(1, -(-units.count() // GROUP_ROWS))
     level = (
-        units.join(F.broadcast(targets.withColumnRenamed("source", "name")), F.col("source").eqNullSafe(F.col("name")))
+        units.join(targets.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name")))
         .withColumn("whole", F.floor(share) * F.col("size"))
         .select("doc_id", "source", "size", "source_size", "target", "whole", (share * F.col("size") - F.col("whole")).alias("words"),
                 F.pmod(F.xxhash64("doc_id", F.lit(0)), F.lit(groups)).alias("group"), F.lit(0).alias("part"), _draw(1).alias("draw")))
