@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bucketry.operators import bloom
+from bucketry.operators.hot_keys import join_summaries
 
 PAIR = ["time", "tx_id"]
 
@@ -83,21 +84,45 @@ def bloom_accepted(tx: DataFrame, bits: int, hashes: int) -> DataFrame:
     a pair is accepted when one of its positions has ``E`` equal to its own
     first file. Returns ``time, tx_id, rows, revenue, accepted``.
     """
-    first = first_file_groups(tx)
-    probes = bloom.probe_positions(first, PAIR, "tx_id", bits, hashes).join(
-        first.select(*PAIR, "modified_at", "file_id"), PAIR
-    ).withColumn("_pos", F.col("word") * 64 + F.col("bit"))
+    return _accepted(_probes(first_file_groups(tx), bits, hashes))
+
+
+def _probes(first: DataFrame, bits: int | Column, hashes: int) -> DataFrame:
+    """One row per first delivery and bit position ``_pos``."""
+    return first.select("*", F.explode(bloom.positions(F.col("tx_id"), bits, hashes)).alias("_pos"))
+
+
+def _accepted(probes: DataFrame) -> DataFrame:
     earliest = probes.groupBy("time", "_pos").agg(F.min(_file_key()).alias("_e"))
-    verdict = probes.join(earliest, ["time", "_pos"]).groupBy(*PAIR).agg(
-        F.bool_or(F.col("_e") == _file_key()).alias("accepted")
+    return probes.join(earliest, ["time", "_pos"]).groupBy(*PAIR).agg(
+        F.any_value("rows").alias("rows"), F.any_value("revenue").alias("revenue"),
+        F.bool_or(F.col("_e") == _file_key()).alias("accepted"),
     )
-    return first.join(verdict, PAIR).select(*PAIR, "rows", "revenue", "accepted")
+
+
+def bloom_sized(tx: DataFrame, fp_rate: float = bloom.DEFAULT_FP_RATE) -> DataFrame:
+    """The Bloom-filter mode with each bucket's filter sized for the bucket's distinct ids.
+
+    Returns ``time, ids, filter_bits, revenue, accepted_rows, bloom``: filter
+    and total share a row. A filter takes about 10 bits per id at 1%.
+    """
+    first = first_file_groups(tx)
+    ids = first.groupBy("time").agg(F.count(F.lit(1)).alias("_n"))
+    sizes = ids.select("time", "_n", F.col("_n").alias("ids"), bloom.bits_for(F.col("_n"), fp_rate).alias("filter_bits"))
+    sized = join_summaries(first, sizes, ["time"], "_n", F.timestamp_micros(F.xxhash64("tx_id")))
+    probes = _probes(sized, F.col("filter_bits"), bloom.size_for(p=fp_rate)[1])
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("_pos") % 64).cast("int"))
+    words = probes.groupBy("time", F.floor(F.col("_pos") / 64).cast("int").alias("word")).agg(F.bit_or(bit).alias("bits"))
+    return sizes.drop("_n").join(_accepted_totals(_accepted(probes)), "time").join(bloom.pack(words, ["time"]), "time")
 
 
 def bloom_totals(tx: DataFrame, bits: int, hashes: int) -> DataFrame:
     """``time, revenue, accepted_rows`` of the Bloom-filter mode (buckets with valid rows)."""
-    acc = bloom_accepted(tx, bits, hashes)
-    return acc.groupBy("time").agg(
+    return _accepted_totals(bloom_accepted(tx, bits, hashes))
+
+
+def _accepted_totals(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("time").agg(
         F.sum(F.when(F.col("accepted"), F.col("revenue")).otherwise(0)).cast("long").alias("revenue"),
         F.sum(F.when(F.col("accepted"), F.col("rows")).otherwise(0)).cast("long").alias("accepted_rows"),
     )

@@ -41,11 +41,8 @@ def events(spark: SparkSession, folder: str, feed: str, arrival: bool = False) -
 
     With ``arrival``, also ``modified_at`` and ``producer`` of the file.
     """
-    lines = spread(spark, raw_lines(spark, folder, feed))
-    if not arrival:
-        return decode_lines(lines, feed)
-    files = read_feed_files(spark, folder)
-    return decode_lines(with_arrival(lines, files, feed), feed, keep=["modified_at", "producer"])
+    decoded = decode_lines(spread(spark, raw_lines(spark, folder, feed)), feed)
+    return with_arrival(decoded, read_feed_files(spark, folder), feed) if arrival else decoded
 
 
 def bucketed(spark: SparkSession, folder: str, feed: str, width_ms: int = FIVE_MINUTES_MS,

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from bucketry.functions.event_time import DAY_MS, HOUR_MS, bucket_start
 from bucketry.operators import bloom, revenue
+from bucketry.operators.hot_keys import join_summaries
 from bucketry.plans import feeds
 from bucketry.plans.metric import IncrementalRun
 from bucketry.plans.metrics import revenue_exact
@@ -46,19 +47,19 @@ def revenue_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
     return resume_in_two_runs(spark, folder, revenue_exact(), "revenue_exact_resume").report()
 
 
-def _rollup(spark: SparkSession, folder: str, width_ms: int, name: str) -> DataFrame:
-    stored = backfill(spark, folder).current()["totals"]
-    return stored.groupBy(bucket_start("time", width_ms).alias(name)).agg(
+def roll_up(run: IncrementalRun, width_ms: int, name: str) -> DataFrame:
+    """Totals per longer period from the stored totals alone."""
+    return run.current()["totals"].groupBy(bucket_start("time", width_ms).alias(name)).agg(
         F.sum("revenue").cast("long").alias("revenue"), F.sum("transactions").cast("long").alias("transactions")
     )
 
 
 def revenue_hourly(spark: SparkSession, folder: str) -> DataFrame:
-    return _rollup(spark, folder, HOUR_MS, "hour")
+    return roll_up(backfill(spark, folder), HOUR_MS, "hour")
 
 
 def revenue_daily(spark: SparkSession, folder: str) -> DataFrame:
-    return _rollup(spark, folder, DAY_MS, "day")
+    return roll_up(backfill(spark, folder), DAY_MS, "day")
 
 
 def revenue_no_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,19 +80,18 @@ def revenue_gross_and_refunds(spark: SparkSession, folder: str) -> DataFrame:
 def tx_first_delivery_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Every valid row flagged as the counted delivery or a duplicate.
 
-    The kept row and first file of each pair are found by aggregation and
-    joined back on ``(time, tx_id)``; the aggregation is partial, so a
-    pair's rows are never gathered in one task.
+    The kept row of each pair is found by a partial aggregation and brought
+    back to the pair's rows, which stay spread over the tasks however many a
+    single pair has.
     """
     tx = transactions(spark, folder)
-    kept = revenue.kept_rows(tx).select(
-        "time", "tx_id", F.col("file_id").alias("_kf"), F.col("line_no").alias("_kl"),
-        F.struct("modified_at", "file_id").alias("_first"),
-    )
-    return tx.join(kept, ["time", "tx_id"]).select(
+    first = F.min(F.struct("modified_at", "file_id", "fired_ts", "amount", "line_no")).alias("first")
+    pairs = tx.groupBy(*revenue.PAIR).agg(F.count(F.lit(1)).alias("deliveries"), first)
+    flagged = join_summaries(tx, pairs, revenue.PAIR, "deliveries", F.concat_ws(":", "file_id", "line_no"))
+    return flagged.select(
         "file_id", "line_no", "time", "tx_id", "amount",
-        ((F.col("file_id") == F.col("_kf")) & (F.col("line_no") == F.col("_kl"))).alias("kept"),
-        (file_order() > F.col("_first")).alias("seen_before"),
+        ((F.col("file_id") == F.col("first.file_id")) & (F.col("line_no") == F.col("first.line_no"))).alias("kept"),
+        (file_order() > F.struct("first.modified_at", "first.file_id")).alias("seen_before"),
     )
 
 
@@ -134,6 +134,16 @@ def bloom_false_positive_audit(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def revenue_bloom_sized_per_bucket(spark: SparkSession, folder: str) -> DataFrame:
+    """Bloom-filter revenue that keeps 1% false positives in buckets of any size.
+
+    The filters are stored with the totals; the report leaves them out.
+    """
+    path = run_folder(spark, "revenue_bloom_sized")
+    revenue.bloom_sized(transactions(spark, folder)).write.parquet(path)
+    return spark.read.parquet(path).drop("bloom")
+
+
 def bloom_saturation_report(spark: SparkSession, folder: str) -> DataFrame:
     ids = feeds.bucketed(spark, folder, "revenue").groupBy("time").agg(F.count_distinct("tx_id").alias("ids"))
     return ids.select(

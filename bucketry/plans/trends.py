@@ -34,19 +34,56 @@ def backfill_trending_tags(spark: SparkSession, folder: str) -> DataFrame:
     return backfill(spark, folder).report()
 
 
-def _rollup(spark: SparkSession, folder: str, width_ms: int, name: str, k: int = 10) -> DataFrame:
-    stored = backfill(spark, folder).current()["summary"]
+def backfill_without_replays(spark: SparkSession, folder: str, state_folder: str | None = None) -> IncrementalRun:
+    """The per-bucket summary table without the lines of re-delivered files."""
+    metric = trending_tags()
+    run = IncrementalRun(spark, metric, state_folder or run_folder(spark, "replay_free_tags"))
+    replays = replayed_files(spark, folder, "trends").select("file_id")
+    run.apply(metric.events(feeds.events(spark, folder, "trends").join(replays, "file_id", "left_anti")), run=0, batch=0)
+    return run
+
+
+def tag_replay_free_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Top 10 tags per 5-minute bucket, with re-delivered files counted once."""
+    return backfill_without_replays(spark, folder).report()
+
+
+def related_tags(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """For every tag, the ``k`` tags that share the largest part of their events with it.
+
+    Each pair is counted once per event and in one direction; the other
+    direction is added after the counts are summed.
+    """
+    events = feeds.events(spark, folder, "trends").select(F.array_distinct("tags").alias("tags"))
+    sizes = events.select(F.explode("tags").alias("tag")).groupBy("tag").agg(F.count(F.lit(1)).alias("events"))
+    pairs = (
+        events.select("tags", F.explode("tags").alias("tag"))
+        .select("tag", F.explode(F.filter("tags", lambda t: t > F.col("tag"))).alias("related_tag"))
+        .groupBy("tag", "related_tag").agg(F.count(F.lit(1)).alias("together"))
+    )
+    both = pairs.unionByName(pairs.select(F.col("related_tag").alias("tag"), F.col("tag").alias("related_tag"), "together"))
+    others = sizes.select(F.col("tag").alias("related_tag"), F.col("events").alias("_others"))
+    alike = both.join(sizes, "tag").join(others, "related_tag").withColumn(
+        "similarity", F.col("together") / (F.col("events") + F.col("_others") - F.col("together")))
+    order = Window.partitionBy("tag").orderBy(F.desc("similarity"), F.desc("together"), "related_tag")
+    return alike.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+        "tag", "rank", "related_tag", "events", "together", "similarity")
+
+
+def roll_up(run: IncrementalRun, width_ms: int, name: str, k: int = 10) -> DataFrame:
+    """Top tags of longer periods from the stored summaries alone."""
+    stored = run.current()["summary"]
     periods = stored.select(bucket_start("time", width_ms).alias(name), *heavy_hitters.SUMMARY_COLUMNS)
     merged = heavy_hitters.merge(periods, [name])
     return heavy_hitters.top_k(merged.where(F.col("total") > 0), [name], k)
 
 
 def trending_tags_hourly(spark: SparkSession, folder: str) -> DataFrame:
-    return _rollup(spark, folder, HOUR_MS, "hour")
+    return roll_up(backfill(spark, folder), HOUR_MS, "hour")
 
 
 def trending_tags_daily(spark: SparkSession, folder: str) -> DataFrame:
-    return _rollup(spark, folder, DAY_MS, "day")
+    return roll_up(backfill(spark, folder), DAY_MS, "day")
 
 
 def trending_tags_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
@@ -169,3 +206,14 @@ HOURLY_TAG_RISES_SQL = feeds.with_valid(
          FROM r WHERE rise > 0) WHERE rank <= 5""",
     "trends",
 )
+RELATED_TAGS_SQL = feeds.with_valid(
+    """WITH t AS (SELECT file_id, line_no, unnest(list_distinct(tags)) AS tag FROM tag_events),
+            n AS (SELECT tag, count(*) AS events FROM t GROUP BY tag),
+            p AS (SELECT a.tag, b.tag AS related_tag, count(*) AS together
+                  FROM t a JOIN t b USING (file_id, line_no) WHERE a.tag <> b.tag GROUP BY ALL),
+            s AS (SELECT p.tag, p.related_tag, n.events, together, together / (n.events + m.events - together) AS similarity
+                  FROM p JOIN n USING (tag) JOIN n m ON m.tag = p.related_tag)
+       SELECT tag, row_number() OVER (PARTITION BY tag ORDER BY similarity DESC, together DESC, related_tag) AS rank,
+              related_tag, events, together, similarity FROM s QUALIFY rank <= 10""",
+    "trends",
+)

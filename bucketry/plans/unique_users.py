@@ -43,22 +43,23 @@ def backfill_unique_users(spark: SparkSession, folder: str) -> DataFrame:
     return backfill(spark, folder).report()
 
 
-def _rollup(sketches: DataFrame, width_ms: int, name: str) -> DataFrame:
-    periods = sketches.select(bucket_start("time", width_ms).alias(name), "sketch")
+def roll_up(run: IncrementalRun, width_ms: int, name: str) -> DataFrame:
+    """Distinct users of longer periods from the stored sketches alone."""
+    periods = stored_sketches(run).select(bucket_start("time", width_ms).alias(name), "sketch")
     return distinct.merge(periods, [name]).select(name, distinct.estimate("sketch").alias("users"))
 
 
 def unique_users_hourly(spark: SparkSession, folder: str) -> DataFrame:
-    return _rollup(stored_sketches(backfill(spark, folder)), HOUR_MS, "hour")
+    return roll_up(backfill(spark, folder), HOUR_MS, "hour")
 
 
 def unique_users_daily(spark: SparkSession, folder: str) -> DataFrame:
-    return _rollup(stored_sketches(backfill(spark, folder)), DAY_MS, "day")
+    return roll_up(backfill(spark, folder), DAY_MS, "day")
 
 
 def unique_users_weekly(spark: SparkSession, folder: str) -> DataFrame:
     """7-day periods aligned to 1970-01-01 (they start on Thursdays)."""
-    return _rollup(stored_sketches(backfill(spark, folder)), WEEK_MS, "week")
+    return roll_up(backfill(spark, folder), WEEK_MS, "week")
 
 
 def unique_users_rolling_hour(spark: SparkSession, folder: str, buckets: int = 12) -> DataFrame:
