@@ -185,7 +185,7 @@ class Markov:
         return Markov(share(first + 0.1), share(change.reshape(k, k) + 0.1), share(emit.reshape(k, -1) + 100 * background))
 
 
-def side_by_side(classes: list[np.ndarray], most: int = 1 << 20) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def side_by_side(classes: list[np.ndarray], most: int = 1 << 18) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Texts of similar length laid next to each other: their places, a row per position, and lengths.
 
     A block has at most about ``most`` places, filled or not.
