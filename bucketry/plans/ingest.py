@@ -23,7 +23,7 @@ from bucketry.sources.tables import read_feed_files
 MAX_EPOCH_MILLIS = 9_223_372_036_854_775
 
 
-def _write_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+def write_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write a result as a Parquet table under the run folder and read it back."""
     path = run_folder(spark, name)
     df.write.parquet(path)
@@ -32,7 +32,7 @@ def _write_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 def ingest(spark: SparkSession, folder: str, feed: str) -> DataFrame:
     """Typed events of one feed, written as a table."""
-    return _write_table(spark, feeds.events(spark, folder, feed), f"events_{feed}")
+    return write_table(spark, feeds.events(spark, folder, feed), f"events_{feed}")
 
 
 def ingest_activity(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,7 +49,7 @@ def ingest_revenue_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line that fails decoding, with its feed, location and reason, written as a table."""
-    return _write_table(spark, feeds.quarantine(spark, folder), "quarantine")
+    return write_table(spark, feeds.quarantine(spark, folder), "quarantine")
 
 
 def line_quality_by_file(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,7 +105,7 @@ def export(spark: SparkSession, folder: str, feed: str, out_folder: str | None =
     """Write valid events as JSON-lines text files; return ``file_id, line_no, json``."""
     rows = feeds.events(spark, folder, feed).select("file_id", "line_no", canonical_json(feed).alias("json"))
     path = out_folder or run_folder(spark, f"export_{feed}")
-    written = _write_table(spark, rows, f"export_{feed}_rows")
+    written = write_table(spark, rows, f"export_{feed}_rows")
     written.select("json").write.text(path)
     return written
 

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bucketry.functions.event_time import FIVE_MINUTES_MS, bucket_start
-from bucketry.plans.state import StateTable, touched_days
+from bucketry.plans.state import Batch, StateTable, touched_days
 
 
 @dataclass
@@ -33,9 +33,12 @@ class Metric:
 
     ``state`` maps each state table name to ``(kind, ddl)``, where ``kind`` is
     ``latest`` or ``append`` (see :mod:`bucketry.plans.state`) and ``ddl``
-    the table's columns after ``time``.
+    the table's columns after ``time``. ``one_pass`` says that ``step`` reads its
+    batch once when nothing is stored yet.
     """
 
+    one_pass = False
+
     feed: str
     width_ms: int = FIVE_MINUTES_MS
     state: dict[str, tuple[str, str]] = field(default_factory=dict)
@@ -60,6 +63,8 @@ class SummaryMetric(Metric):
     ``readout(rows)`` turns stored rows into the report.
     """
 
+    one_pass = True
+
     time_of: Callable[[DataFrame], Column] | None = None
     value_of: Callable[[DataFrame], Column] | None = None
     build: Callable[[DataFrame], DataFrame] | None = None
@@ -105,43 +110,69 @@ class IncrementalRun:
     def apply(self, events: DataFrame, run: int, batch: int) -> None:
         """Fold one batch of bucketed events into the state as version ``(run, batch)``.
 
-        The batch is persisted because the step reads it several times (the
-        touched buckets, the lookup and the aggregation), and released after
-        the version is written. A first batch on empty state skips the lookup.
+        A batch that merges into stored rows is persisted, because the touched
+        buckets, the lookup and the aggregation each read it; so is one whose
+        metric reads it several times. A replayed batch that a rewrite of the
+        state already holds changes nothing.
         """
+        this = Batch(run, batch)
+        for table in self.tables.values():
+            held = max((v.after for v in table.live() if v.rewrite), default=None)
+            if held is not None and held >= this:
+                if held.run > run:
+                    raise ValueError(f"run {held.run} has taken over the state in {self.folder} from run {run}")
+                return
+        stored = any(table.live(this) for table in self.tables.values())
+        if not stored and self.metric.one_pass:
+            self._write(events, {name: self._empty(name) for name in self.tables}, this)
+            return
         events = events.persist()
         try:
-            stored = {name: table.exists() for name, table in self.tables.items()}
-            if any(stored.values()):
-                days = touched_days(events)
-                if not days:
-                    return
-            elif events.isEmpty():
-                return
-            else:
-                days = None
-            touched = events.select("time").distinct()
-            previous = {
-                name: (table.lookup(touched, run, batch, days) if stored[name] else self._empty(name))
-                for name, table in self.tables.items()
-            }
-            for name, rows in self.metric.step(events, previous).items():
-                self.tables[name].write(rows, run, batch)
+            days = touched_days(events)
+            if days:
+                touched = events.select("time").distinct()
+                self._write(events, {name: table.lookup(touched, this, days) for name, table in self.tables.items()}, this)
         finally:
             events.unpersist()
 
+    def _write(self, events: DataFrame, previous: dict[str, DataFrame], this: Batch) -> None:
+        for name, rows in self.metric.step(events, previous).items():
+            self.tables[name].write(rows, *this)
+
+    def _newest(self) -> Batch | None:
+        """The last batch that every table holds."""
+        newest = [max((v.after for v in table.live()), default=None) for table in self.tables.values()]
+        return None if None in newest else min(newest)
+
     def compact(self) -> None:
-        """Snapshot every stored table between two batches; see :meth:`StateTable.compact`."""
-        for table in self.tables.values():
-            if table.exists():
-                table.compact()
+        """Between two batches, rewrite the state to one row per bucket and remove what that supersedes."""
+        newest = self._newest()
+        if newest is not None:
+            for table in self.tables.values():
+                table.rewrite(table.current(newest.following), newest)
+
+    def correct(self, touched: DataFrame, events: DataFrame) -> None:
+        """Let ``events`` alone decide the state of the ``touched`` buckets (a frame with ``time``).
+
+        Other buckets keep their stored rows, and touched ones without events
+        lose theirs. Not to be called while a batch is being applied.
+        """
+        newest = self._newest()
+        if newest is None:
+            return
+        touched = touched.select("time").distinct()
+        events = events.join(touched, "time", "left_semi").persist()
+        try:
+            fresh = self.metric.step(events, {name: self._empty(name) for name in self.tables})
+            for name, table in self.tables.items():
+                kept = table.current(newest.following).join(touched, "time", "left_anti")
+                table.rewrite(kept.unionByName(fresh[name]), newest)
+        finally:
+            events.unpersist()
 
     def current(self) -> dict[str, DataFrame]:
         """The stored state now: latest row per bucket (or all rows for append tables)."""
-        return {
-            name: (table.current() if table.exists() else self._empty(name))
-            for name, table in self.tables.items()
-        }
+        return {name: table.current() for name, table in self.tables.items()}
 
     def report(self) -> DataFrame:
         return self.metric.report(self.current())

@@ -35,6 +35,8 @@ _HH_DDL = "counters array<struct<tag:string,cnt:bigint>>, offset bigint, total b
 class TrendingTags(Metric):
     """Bounded heavy-hitter summary of tags per bucket; read-out is the top ``k``."""
 
+    one_pass = True
+
     capacity: int = heavy_hitters.CAPACITY
     k: int = 10
 

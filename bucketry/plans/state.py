@@ -1,45 +1,78 @@
 """Versioned per-bucket state tables in Parquet.
 
-A state table is a folder of versions, laid out as
-``<path>/run=<r>/batch=<b>/day=<days since 1970>/part-*.parquet``. A run is one
-writer (a backfill, an incremental run or a streaming query with its own
-checkpoint); a batch is one step of that writer. Each version holds the new
-rows of the buckets that step touched, partitioned by the bucket's UTC day.
+A state table is a folder of versions, ``<path>/version=<v>/day=<days since
+1970>/part-*.parquet``. A version holds the rows of the buckets that one batch
+of a run touched, or a rewrite of the whole table between two batches. A run is
+one writer: a backfill, a resumed run or a streaming query with its own
+checkpoint. The names of versions sort in the order in which they apply.
 
 * Upsert: a step writes only touched buckets; untouched ones keep their
-  stored rows. Writing version ``(r, b)`` overwrites exactly that folder, so
-  replaying a batch after a failure rewrites the same rows.
+  stored rows. A replayed batch writes its version anew, and the last complete
+  attempt counts. A write that was cut short never counts.
 * Lookup: a step reads the latest row of each bucket it touches among
   versions before its own. The touched days prune partitions at the scan,
   and a semi join keeps only the touched buckets.
-* Reading: the current table is the latest version of each bucket, found
-  with ``max_by`` over the versions, a partial aggregation.
-* Snapshots: the current rows of all buckets, written beside the versions
-  under ``<path>-snapshots``. A snapshot counts as later than the batch it was
-  taken after and earlier than the next one, so a running writer goes on.
-
-Tables of kind ``append`` (the seen-id sets of exact revenue) keep all
-versions: their rows are added once, in the version that first saw them.
+* Rewrites: the whole table as it stands after a batch, one row per bucket.
+  Readers start from the last rewrite, so a long run stays bounded when the
+  table is rewritten now and then. Versions before it are removed if this
+  process wrote them; those of earlier processes are no longer read.
+
+Tables of kind ``append`` (the seen-id sets of exact revenue) keep the rows of
+all versions since the last rewrite: each row is added once, in the version
+that first saw it.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bucketry.functions.event_time import day_of
 
-VERSION = ["run", "batch", "snapshot"]
+#: Version folders that this process has written and may remove.
+_WRITTEN: set[str] = set()
+
+
+class Batch(NamedTuple):
+    """One step of one writer."""
+
+    run: int
+    batch: int
+
+    @property
+    def following(self) -> Batch:
+        return Batch(self.run, self.batch + 1)
+
+
+class Version(NamedTuple):
+    """A stored version: a batch's rows, or the whole table after it if ``rewrite`` isn't 0."""
+
+    run: int
+    batch: int
+    rewrite: int
+    attempt: int
+
+    @property
+    def after(self) -> Batch:
+        return Batch(self.run, self.batch)
+
+    @property
+    def name(self) -> str:
+        return f"{self.run:06d}-{self.batch:012d}-{self.rewrite:06d}-{self.attempt:06d}"
+
+
+def _file_system(spark: SparkSession, path: str):
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on the cluster's file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    fs, hadoop_path = _file_system(spark, path)
+    return bool(fs.exists(hadoop_path))
 
 
 @dataclass
@@ -51,70 +84,70 @@ class StateTable:
     columns: str  # the columns after ``time``, as DDL
     kind: str = "latest"  # "latest": one current row per bucket; "append": all rows count
 
-    def exists(self) -> bool:
-        return path_exists(self.spark, self.path)
-
-    def write(self, rows: DataFrame, run: int, batch: int) -> None:
-        """Write the rows of one version, replacing that version if it exists."""
-        self._write(rows, f"{self.path}/run={int(run)}/batch={int(batch)}")
-
-    def _write(self, rows: DataFrame, path: str) -> None:
-        rows.withColumn("day", F.unix_date(day_of("time"))).write.mode("overwrite").partitionBy("day").parquet(path)
-
-    def versions(self) -> DataFrame:
-        """Every stored row with its ``run``, ``batch``, ``snapshot`` and ``day``.
-
-        The schema is given, so a folder in which a first write was cut short
-        reads as empty.
+    def folder(self, version: Version) -> str:
+        return f"{self.path}/version={version.name}"
+
+    def _found(self, below: str = "") -> list[Version]:
+        """Version folders that hold ``below``, in order."""
+        fs, pattern = _file_system(self.spark, f"{self.path}/version=*{below}")
+        names = [str(s.getPath()).split("/version=")[1].split("/")[0] for s in fs.globStatus(pattern) or []]
+        return sorted(Version(*map(int, name.split("-"))) for name in names)
+
+    def live(self, before: Batch | None = None) -> list[Version]:
+        """The versions that make up the table (as of before a batch): the last rewrite and what follows."""
+        complete = {v[:3]: v for v in self._found("/_SUCCESS") if before is None or v.after < before}
+        versions = list(complete.values())
+        rewrites = [v for v in versions if v.rewrite]
+        return [v for v in versions if v >= rewrites[-1]] if rewrites else versions
+
+    def write(self, rows: DataFrame, run: int, batch: int, rewrite: int = 0) -> Version:
+        """Write the rows of one version; it takes the place of earlier attempts."""
+        attempts = [v.attempt for v in self._found() if v[:3] == (run, batch, rewrite)]
+        version = Version(run, batch, rewrite, max(attempts, default=-1) + 1)
+        _WRITTEN.add(self.folder(version))
+        rows.withColumn("day", F.unix_date(day_of("time"))).write.partitionBy("day").parquet(self.folder(version))
+        return version
+
+    def rewrite(self, rows: DataFrame, after: Batch) -> None:
+        """Make ``rows`` the whole table as of after a batch, and remove what they supersede.
+
+        The writer goes on with its next batch. Whoever still reads the older
+        versions has to start again.
         """
-        schema = f"time timestamp, {self.columns}, run int, batch int, day int"
-        stored = self.spark.read.schema(schema).option("basePath", self.path).parquet(self.path).withColumn("snapshot", F.lit(0))
-        if not path_exists(self.spark, self._snapshots):
-            return stored
-        taken = self.spark.read.schema(schema).option("basePath", self._snapshots).parquet(self._snapshots)
-        return stored.unionByName(taken.withColumn("snapshot", F.lit(1)))
-
-    @property
-    def _snapshots(self) -> str:
-        return f"{self.path}-snapshots"
-
-    def _before(self, rows: DataFrame, run: int | None, batch: int | None) -> DataFrame:
-        if run is None:
-            return rows
-        return rows.where((F.col("run") < run) | ((F.col("run") == run) & (F.col("batch") < batch)))
-
-    def current(self, run: int | None = None, batch: int | None = None) -> DataFrame:
-        """The table as of before version ``(run, batch)`` (or now): rows without version columns."""
-        rows = self._before(self.versions(), run, batch)
-        cols = [c for c in rows.columns if c not in ("time", "day", *VERSION)]
-        if self.kind == "append":
-            return rows.select("time", *cols)
-        latest = F.max_by(F.struct(*cols), F.struct(*VERSION))
-        return rows.groupBy("time").agg(latest.alias("_s")).select("time", "_s.*")
-
-    def lookup(self, touched: DataFrame, run: int, batch: int, days: list | None = None) -> DataFrame:
-        """Stored rows of the ``touched`` buckets (a frame with ``time``) before ``(run, batch)``."""
-        rows = self._before(self.versions(), run, batch)
-        if days is not None:
-            rows = rows.where(F.col("day").isin(days))
-        rows = rows.join(touched.select("time").distinct(), "time", "left_semi")
-        cols = [c for c in rows.columns if c not in ("time", "day", *VERSION)]
+        rewrites = [v.rewrite for v in self.live() if v.after == after]
+        version = self.write(rows, *after, max(rewrites, default=0) + 1)
+        for old in self._found():
+            if old < version and self.folder(old) in _WRITTEN:
+                fs, folder = _file_system(self.spark, self.folder(old))
+                fs.delete(folder, True)
+                _WRITTEN.discard(self.folder(old))
+
+    def rows(self, before: Batch | None = None) -> DataFrame:
+        """Every stored row of the live versions, with its ``version`` and ``day``.
+
+        The schema is given, so versions without rows read as empty.
+        """
+        schema = f"time timestamp, {self.columns}, version string, day int"
+        folders = [self.folder(v) for v in self.live(before)]
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        columns = [c for c in rows.columns if c not in ("time", "version", "day")]
         if self.kind == "append":
-            return rows.select("time", *cols)
-        latest = F.max_by(F.struct(*cols), F.struct(*VERSION))
+            return rows.select("time", *columns)
+        latest = F.max_by(F.struct(*columns), "version")
         return rows.groupBy("time").agg(latest.alias("_s")).select("time", "_s.*")
 
-    def compact(self) -> None:
-        """Write a snapshot of the current rows after the newest version.
+    def current(self, before: Batch | None = None) -> DataFrame:
+        """The table now, or as of before a batch, without version columns."""
+        return self._latest(self.rows(before))
 
-        The writer goes on with its next batch, and a batch replayed after the
-        snapshot leads to the same rows. Once a snapshot is complete, older
-        versions may be removed by retention outside the job. Tables whose rows
-        all count hold nothing that is out of date, so they stay as they are.
-        """
-        newest = self.versions().agg(F.max(F.struct("run", "batch"))).first()[0]
-        if self.kind == "latest" and newest is not None:
-            self._write(self.current(), f"{self._snapshots}/run={newest['run']}/batch={newest['batch']}")
+    def lookup(self, touched: DataFrame, before: Batch, days: list[int]) -> DataFrame:
+        """Stored rows of the ``touched`` buckets (a frame with ``time``), which lie on ``days``."""
+        rows = self.rows(before).where(F.col("day").isin(days))
+        return self._latest(rows.join(touched.select("time").distinct(), "time", "left_semi"))
 
 
 def touched_days(batch: DataFrame) -> list[int]:

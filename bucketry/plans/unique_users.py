@@ -95,6 +95,22 @@ def unique_users_daily_exact(spark: SparkSession, folder: str) -> DataFrame:
     return exact_users(ev, "day")
 
 
+def user_retention_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Of the users first seen on a day (their cohort), how many are active on that and each later day.
+
+    A user's days are gathered in one row, at most one entry per calendar day,
+    so repeated events are gone before the shuffle and nothing is joined.
+    """
+    seen = feeds.bucketed(spark, folder, "unique", DAY_MS).groupBy("user_id").agg(F.collect_set("time").alias("days"))
+    active = seen.select(F.array_min("days").alias("cohort"), F.explode("days").alias("day"))
+    counts = active.groupBy("cohort", "day").agg(F.count(F.lit(1)).alias("active_users"))
+    sizes = counts.where("day = cohort").select("cohort", F.col("active_users").alias("cohort_users"))
+    after = (F.unix_millis("day") - F.unix_millis("cohort")) / DAY_MS
+    return counts.join(sizes, "cohort").select(
+        "cohort", "day", after.cast("int").alias("days_after"), "cohort_users", "active_users",
+        (F.col("active_users") / F.col("cohort_users")).alias("retention"))
+
+
 def unique_users_accuracy_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Stored estimate against the exact count of every bucket."""
     estimated = backfill(spark, folder).report().withColumnRenamed("users", "estimated_users")
@@ -109,13 +125,15 @@ def resume_in_two_runs(spark: SparkSession, folder: str, metric, name: str, spli
     """Run a metric over files landed before ``split_at``, then merge the rest into its state.
 
     The second run looks up only the stored rows of the buckets its events
-    touch; every other bucket keeps the row the first run wrote.
+    touch; every other bucket keeps the row the first run wrote. Each run
+    decodes only the lines of its own files.
     """
     run = IncrementalRun(spark, metric, run_folder(spark, name))
     ev = metric.events(feeds.events(spark, folder, metric.feed, arrival=True))
-    early = F.col("modified_at") < F.lit(split_at)
-    run.apply(ev.where(early), run=0, batch=0)
-    run.apply(ev.where(~early | F.col("modified_at").isNull()), run=0, batch=1)
+    files = feeds.read_feed_files(spark, folder).where(F.col("feed") == metric.feed)
+    early = files.where(F.col("modified_at") < F.lit(split_at)).select("file_id")
+    run.apply(ev.join(early, "file_id", "left_semi"), run=0, batch=0)
+    run.apply(ev.join(early, "file_id", "left_anti"), run=0, batch=1)
     return run
 
 
@@ -124,6 +142,15 @@ def unique_users_incremental_merge(spark: SparkSession, folder: str) -> DataFram
 
 
 # Expected-result SQL (DuckDB) of the exact counts.
+DAILY_RETENTION_SQL = feeds.with_valid(
+    f"""WITH active AS (SELECT DISTINCT user_id, {feeds.bucket_sql('fired_ts', DAY_MS)} AS day FROM activity),
+        cohorts AS (SELECT user_id, min(day) AS cohort FROM active GROUP BY 1),
+        sizes AS (SELECT cohort, count(*) AS cohort_users FROM cohorts GROUP BY 1)
+        SELECT cohort, day, ((epoch_ms(day) - epoch_ms(cohort)) // {DAY_MS})::INT AS days_after, cohort_users,
+               count(*) AS active_users, count(*) / cohort_users AS retention
+        FROM active JOIN cohorts USING (user_id) JOIN sizes USING (cohort) GROUP BY cohort, day, cohort_users""",
+    "unique",
+)
 EXACT_USERS_PER_BUCKET_SQL = feeds.with_valid(
     f"SELECT {feeds.bucket_sql('fired_ts')} AS time, count(DISTINCT user_id) AS users FROM activity GROUP BY 1",
     "unique",

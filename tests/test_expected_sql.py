@@ -15,6 +15,7 @@ CASES = [
     ("unnest_tags", ingest.unnest_tags, ingest.TAG_OCCURRENCES_SQL),
     ("unique_users_exact", unique_users.unique_users_exact, unique_users.EXACT_USERS_PER_BUCKET_SQL),
     ("unique_users_daily_exact", unique_users.unique_users_daily_exact, unique_users.EXACT_USERS_PER_DAY_SQL),
+    ("user_retention_daily", unique_users.user_retention_daily, unique_users.DAILY_RETENTION_SQL),
     ("tag_counts_exact", trends.tag_counts_exact, trends.EXACT_TAG_COUNTS_SQL),
     ("top_tags_exact", trends.top_tags_exact, trends.TOP_TAGS_PER_BUCKET_SQL),
     ("top_tags_whole_span", trends.top_tags_whole_span, trends.TOP_TAGS_OVERALL_SQL),

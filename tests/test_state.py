@@ -1,10 +1,12 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from bucketry.functions.event_time import parse_iso_utc
 from bucketry.plans.metric import IncrementalRun
 from bucketry.plans.metrics import revenue_exact, unique_users
+from bucketry.plans.state import Version
 from bucketry.session import run_folder
 
 T0 = dt.datetime(2015, 5, 1, 10, 0)
@@ -40,8 +42,9 @@ def test_second_run_reads_only_touched_buckets(spark):
     run = IncrementalRun(spark, metric, folder)
     run.apply(metric.events(_activity(spark, [(0, "a"), (30, "b"), (60 * 30, "c")])), 0, 0)
     run.apply(metric.events(_activity(spark, [(1, "d")])), 0, 1)
-    versions = run.tables["summary"].versions()
-    second = versions.where((F.col("run") == 0) & (F.col("batch") == 1)).collect()
+    table = run.tables["summary"]
+    second = table.rows().where(F.col("version") == table.live()[-1].name).collect()
+    assert table.live()[-1].after == (0, 1)
     assert [r.time for r in second] == [T0]
     assert _users(run)["2015-05-01 10:00"] == 2.0 and _users(run)["2015-05-01 10:30"] == 1.0
 
@@ -70,7 +73,8 @@ def test_state_starts_after_a_first_write_that_was_cut_short(spark):
     metric = unique_users()
     run = IncrementalRun(spark, metric, run_folder(spark, "test_cut_short"))
     # What a crashed writer leaves: the version's folder with an unfinished attempt.
-    spark.range(1).write.parquet(f"{run.tables['summary'].path}/run=0/batch=0/_temporary/0")
+    table = run.tables["summary"]
+    spark.range(1).write.parquet(f"{table.folder(Version(0, 0, 0, 0))}/_temporary/0")
     run.apply(metric.events(_activity(spark, [(0, "a"), (1, "b")])), 0, 0)
     assert _users(run) == {"2015-05-01 10:00": 2.0}
 
@@ -102,3 +106,47 @@ def test_compacting_between_batches_changes_nothing(spark):
         seen.append(sorted(t.count() for t in run.current().values()))
     assert results[0] == results[1] == [(T0, 18, 4)]
     assert seen[0] == seen[1] == [1, 4]
+
+
+def test_compacting_bounds_the_versions_read_and_kept(spark):
+    metric = unique_users()
+    run = IncrementalRun(spark, metric, run_folder(spark, "test_bounded"))
+    table, read = run.tables["summary"], []
+    for batch in range(9):
+        if batch and batch % 3 == 0:
+            run.compact()
+        run.apply(metric.events(_activity(spark, [(0, f"user {batch}"), (10 * batch + 5, "a")])), 0, batch)
+        read.append(len(table.live()))
+    assert read == [1, 2, 3, 2, 3, 4, 2, 3, 4]
+    assert len(table._found()) == 4  # superseded versions are gone
+    assert _users(run)["2015-05-01 10:00"] == 9.0 and len(_users(run)) == 10
+
+
+def test_a_batch_replayed_after_compaction_is_not_added_again(spark):
+    metric = revenue_exact()
+    columns = "fired_ts timestamp, tx_id string, amount int, modified_at timestamp, file_id bigint, line_no int"
+    rows = lambda *ids: metric.events(spark.createDataFrame([(T0, t, 1, T0, 0, 0) for t in ids], columns))
+    run = IncrementalRun(spark, metric, run_folder(spark, "test_replay_compacted"))
+    run.apply(rows("a", "b"), 0, 0)
+    run.apply(rows("b", "c"), 0, 1)
+    run.compact()
+    run.apply(rows("b", "c"), 0, 1)
+    assert [tuple(r) for r in run.report().collect()] == [(T0, 3, 3)]
+    run.apply(rows("a", "d"), 1, 0)
+    run.compact()
+    with pytest.raises(ValueError):
+        run.apply(rows("e"), 0, 2)
+
+
+def test_a_write_cut_short_between_two_tables_is_made_good(spark):
+    metric = revenue_exact()
+    columns = "fired_ts timestamp, tx_id string, amount int, modified_at timestamp, file_id bigint, line_no int"
+    rows = lambda *ids: metric.events(spark.createDataFrame([(T0, t, 1, T0, 0, 0) for t in ids], columns))
+    run = IncrementalRun(spark, metric, run_folder(spark, "test_between_tables"))
+    run.apply(rows("a"), 0, 0)
+    # The writer stopped after the totals of its second batch, and the state was compacted before the restart.
+    run.tables["totals"].write(spark.createDataFrame([(T0, 3, 3)], "time timestamp, revenue bigint, transactions bigint"), 0, 1)
+    run.compact()
+    run.apply(rows("a", "b", "c"), 0, 1)
+    assert [tuple(r) for r in run.report().collect()] == [(T0, 3, 3)]
+    assert run.current()["seen"].count() == 3

@@ -3,7 +3,7 @@
 import pytest
 
 from bucketry.functions.event_time import DAY_MS, FIVE_MINUTES_MS, HOUR_MS, WEEK_MS
-from bucketry.plans import feeds, periods, revenue_jobs, trends, unique_users
+from bucketry.plans import feeds, periods, revenue_jobs, stored, trends, unique_users
 from sql_check import compare, duck, rows_of
 
 
@@ -95,3 +95,11 @@ def test_campaign_against_the_week_before(spark, sf001, con):
         listed = [(name, i, *t) for i, t in enumerate(r.top_tags, 1)]
         _check_bounds(listed, {(name, tag): n for tag, n in counts})
         assert len(listed) <= 10 and listed == sorted(listed, key=lambda t: (-t[3], t[2]))
+
+
+def test_state_without_the_worst_producers_files(spark, sf001, con):
+    got = {r[0]: r[1:] for r in rows_of(stored.withdraw_producer_files(spark, sf001).collect())}
+    want = {r[0]: r[1:] for r in rows_of(con.execute(stored.VALUES_WITHOUT_WORST_PRODUCER_SQL).fetchall())}
+    assert want and got.keys() == want.keys()
+    for time, (users, *others) in want.items():
+        assert got[time][0] == pytest.approx(users, rel=0.05) and list(got[time][1:]) == others
