@@ -87,10 +87,11 @@ def count_words(docs: DataFrame) -> DataFrame:
     """(word, count) over all ``docs`` (text), ends included; tasks count before the shuffle."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, most_bytes=16 << 20):
-            words, _ = _lower_words(batch)
-            found = words.value_counts()
-            yield pa.record_batch({"word": found.field("values"), "count": found.field("counts")})
+        for batch in small_batches(batches):
+            found = split_words(batch.column("text"))[0].value_counts()
+            ends = pa.array([END], pa.string()), pa.array([batch.num_rows], pa.int64())
+            yield pa.record_batch({
+                "word": pa.concat_arrays([found.field("values"), ends[0]]), "count": pa.concat_arrays([found.field("counts"), ends[1]])})
 
     return docs.select("text").mapInArrow(run, "word string, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
