@@ -29,8 +29,10 @@ from bucketry.llm.words import small_batches
 VOCABULARY = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 4096
 END_ID = 1
-OPEN_SEQUENCES = 2048
 GROUP_PIECES = 50_000
+#: More than a group has pieces, which are fewer than twice GROUP_PIECES. Long
+#: pieces come first, and their sequences have to stay open for the short ones.
+OPEN_SEQUENCES = 1 << 17
 #: Words whose ids a worker process keeps at hand.
 KEPT_WORDS = 1_200_000
 MARKS = "".join(chr(b) for b in range(33, 127) if not chr(b).isalnum())

@@ -10,6 +10,7 @@ import zlib
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from bucketry.llm import edit_fingerprints, exact_dedup, language_model, mixing, near_dedup, packing, quality, sharding, token_counts, toxicity
@@ -177,6 +178,12 @@ def test_best_fit_closes_the_fullest():
     assert packing.best_fit([6, 5, 4, 5], 10, 1) == ([0, 1, 1, 2], [0, 0, 5, 0])
 
 
+def test_short_pieces_fill_the_sequences_of_many_long_ones(spark):
+    parts = spark.range(12_000).select(F.when(F.col("id") < 6_000, 3_000).otherwise(1_096).cast("long").alias("length"))
+    found = packing.pack(parts).groupBy("sequence_id").agg(F.sum("length").alias("length")).collect()
+    assert [r.length for r in found] == [4_096] * 6_000
+
+
 def test_token_counts(docs, texts):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], token_counts.VOCABULARY))
     found = token_counts.token_counts(docs).collect()
