@@ -4,8 +4,12 @@ Randomised edit embedding: a shared random walk reads a text's characters. At
 every step it emits the character it stands on, then a coin that depends on the
 step and the character decides whether it moves on. Walks over two texts that
 differ by an edit soon fall into step again, so the emitted sequences differ in
-few places. A fingerprint samples the sequence at shared random steps. Bands of
-samples find candidates, which are verified by their real edit distance.
+few places. A fingerprint samples the sequence at shared random steps.
+
+Walks over texts with many scattered edits are seldom in step. The search for
+similar documents therefore samples short runs of characters wherever they
+stand. Each sample is a band that finds candidates, which are verified by their
+real edit distance.
 """
 
 from __future__ import annotations
@@ -24,13 +28,16 @@ from bucketry.llm.exact_dedup import digest
 from bucketry.llm.tables import read_documents, saved
 
 SAMPLES = 128
-BANDS = 32
 #: The coins repeat after so many steps, and characters share them in so many classes.
 STEPS, CLASSES = 4096, 64
 #: A sample stands for so many characters from where the walk is.
 SAMPLE_CHARACTERS = 12
 SEED = 20
 SIMILARITY = 0.8
+#: The search samples runs of so many characters, in texts of at most that
+#: length, and at most BANDS of each. Short texts have few unchanged long runs.
+RUN_CHARACTERS = {2: 32, 4: 256, 8: 1 << 40}
+BANDS = 128
 RUNS_PER_PARTITION = 8
 
 
@@ -111,6 +118,25 @@ def code_points(text: str | None) -> np.ndarray:
     return np.frombuffer((text or "").encode("utf-32-le"), dtype="<u4").astype(np.int64)
 
 
+def run_bands(codes: np.ndarray) -> np.ndarray:
+    """Hashes of sampled runs of characters; texts with many runs in common share some.
+
+    The runs are dealt into BANDS by their hash, and the least of each band is taken.
+    """
+    codes = codes.astype(np.uint64)
+    found = [np.zeros(0, dtype=np.uint64)]
+    for length, longest in RUN_CHARACTERS.items():
+        n = len(codes) - length + 1
+        if n > 0 and len(codes) <= longest:
+            mixed = sum(codes[i : i + n] * FACTORS[i] for i in range(length))
+            mixed = (mixed ^ (mixed >> np.uint64(32))) * FACTORS[0]
+            mixed ^= mixed >> np.uint64(29)
+            least = np.full(BANDS, np.iinfo(np.uint64).max)
+            np.minimum.at(least, (mixed % np.uint64(BANDS)).astype(np.int64), mixed)
+            found.append(least[least < np.iinfo(np.uint64).max])
+    return np.unique(np.concatenate(found)).view(np.int64)
+
+
 def edit_distance(a: str, b: str) -> int:
     """The least number of inserted, deleted or replaced characters that turn ``a`` into ``b``.
 
@@ -219,20 +245,23 @@ def compared_with_next(docs: DataFrame) -> DataFrame:
 
 
 def similar_documents(docs: DataFrame, queries: DataFrame, least: float = SIMILARITY) -> DataFrame:
-    """(query_id, doc_id, similarity) for all ``docs`` that are at least so similar to one of ``queries``.
+    """(query_id, doc_id, similarity) for the ``docs`` that are at least so similar to one of ``queries``.
 
     Both have doc_id and text. The similarity is one minus the edit distance
     over the longer length. Equal texts are compared once; doc_id and query_id
     are the smallest of their group of equal texts, and pairs with the same
-    text are left out. Candidates share all samples of a band.
+    text are left out.
+
+    Candidates share a sampled run of characters and are near enough in length.
+    With edits at random places nearly all pairs down to a similarity of 0.8
+    are found. Pairs of long texts without eight unchanged characters in a row
+    are not.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            marks = [fingerprint(walk(code_points(t.as_py()))) for t in b.column("text")]
-            size = SAMPLES // BANDS
-            bands = [[bytes([k]) + m[k * size : (k + 1) * size] for k in range(BANDS)] for m in marks]
-            yield pa.record_batch({"doc_id": b.column("doc_id"), "text": b.column("text"), "bands": pa.array(bands, pa.list_(pa.binary()))})
+            bands = [run_bands(code_points(t.as_py())) for t in b.column("text")]
+            yield pa.record_batch({"doc_id": b.column("doc_id"), "text": b.column("text"), "bands": pa.array(bands, pa.list_(pa.int64()))})
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -242,11 +271,12 @@ def similar_documents(docs: DataFrame, queries: DataFrame, least: float = SIMILA
     def banded(rows: DataFrame, name: str) -> DataFrame:
         text = F.coalesce("text", F.lit("")).alias("text")
         distinct = rows.groupBy(digest(F.col("text")).alias("digest")).agg(F.min("doc_id").alias("doc_id"), F.first(text).alias("text"))
-        return saved(distinct.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, text string, bands array<binary>"), name)
+        return saved(distinct.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, text string, bands array<long>"), name)
 
     left, right = banded(queries, "query-bands"), banded(docs, "document-bands")
-    pairs = left.select(F.col("doc_id").alias("query_id"), F.explode("bands").alias("band")).join(
-        right.select("doc_id", F.explode("bands").alias("band")), "band").select("query_id", "doc_id").distinct()
+    pairs = left.select(F.col("doc_id").alias("query_id"), F.length("text").alias("query_chars"), F.explode("bands").alias("band")).join(
+        right.select("doc_id", F.length("text").alias("n_chars"), F.explode("bands").alias("band")), "band").where(
+        1 - F.abs(F.col("n_chars") - F.col("query_chars")) / F.greatest("n_chars", "query_chars") >= least).select("query_id", "doc_id").distinct()
     texts = pairs.join(left.select(F.col("doc_id").alias("query_id"), F.col("text").alias("query_text")), "query_id").join(
         right.select("doc_id", "text"), "doc_id").where("text <> query_text")
     return texts.select("query_id", "doc_id", "query_text", "text").mapInArrow(

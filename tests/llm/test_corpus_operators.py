@@ -161,6 +161,31 @@ def test_similar_documents_and_edit_distance(spark):
     assert [(r.query_id, r.doc_id) for r in found] == [(0, 1)] and found[0].similarity == pytest.approx(1 - 8 / 2_008)
 
 
+def _scattered_edits(draw, text, share):
+    """``text`` with this share of its characters replaced, deleted or followed by another one."""
+    found = list(text)
+    for i in draw.choice(len(text), int(share * len(text)), replace=False):
+        other = str(draw.choice(list("abcdefgh ")))
+        found[i] = (other, "", text[i] + other)[draw.integers(3)]
+    return "".join(found)
+
+
+def test_similar_documents_with_scattered_edits(spark):
+    draw = np.random.default_rng(6)
+    words = ["".join(draw.choice(list("abcdefgh"), n)) for n in draw.integers(2, 9, 400)]
+    bases = [" ".join(draw.choice(words, 400))[:n] for n in (20, 40, 80, 150, 240, 270, 400, 600, 900, 1_500) for _ in range(3)]
+    queries = dict(enumerate(bases))
+    edited = {share: [_scattered_edits(draw, b, share) for b in bases] for share in (0.05, 0.1, 0.15, 0.2)}
+    docs = {1_000 * k + i: t for k, texts in enumerate(edited.values(), 1) for i, t in enumerate(texts)}
+    alike = {(q, d): 1 - edit_fingerprints.edit_distance(a, b) / max(len(a), len(b)) for q, a in queries.items() for d, b in docs.items() if a != b}
+    tables = [spark.createDataFrame(list(t.items()), "doc_id long, text string") for t in (docs, queries)]
+    found = {(r.query_id, r.doc_id): r.similarity for r in edit_fingerprints.similar_documents(*tables).collect()}
+    assert found == {pair: pytest.approx(alike[pair]) for pair in found}
+    for k in range(1, 5):
+        wanted = {pair for pair, s in alike.items() if s >= 0.8 and pair[1] // 1_000 == k}
+        assert len(wanted) > 20 and len(wanted & found.keys()) >= 0.9 * len(wanted)
+
+
 def test_packing(docs, texts):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY))
     found = packing.pack_documents(docs).toPandas()
