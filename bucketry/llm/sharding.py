@@ -17,8 +17,11 @@ from bucketry.llm.tables import read_documents, saved
 from bucketry.operators.hot_keys import join_summaries
 
 SHARDS = 24
-#: Each dimension has at most so many values, and ties are cut at so many places.
+#: Each dimension has at most so many values, and a text's copies are cut at so many places.
 VALUES = 4096
+#: Ties are ordered by 60 bits of a hash of the text. A cut is sought among 4096
+#: ranges of it, then within one of them, down to a single text.
+TEXT_BITS = (48, 36, 24, 12, 0)
 #: A cut may miss its target by this share of a shard to keep equal texts together.
 TOLERANCE = 0.002
 ROWS_PER_RUN = 20_000
@@ -59,7 +62,7 @@ def metadata(docs: DataFrame) -> DataFrame:
         F.count("*").alias("copies"), F.min("source_place").alias("source"), F.min("lang_place").alias("lang"))
     return join_summaries(rows, groups, ["text_hash"], "copies", F.xxhash64("doc_id", F.lit(3))).select(
         "doc_id", "size", "text_crc32", F.array("source", "lang", F.floor(F.log2("size") * 64).cast("int")).alias("at"),
-        place("text_hash").alias("text_place"), place("doc_id", F.lit(1)).alias("row_place"))
+        F.shiftrightunsigned("text_hash", 4).alias("text_place"), place("doc_id", F.lit(1)).alias("row_place"))
 
 
 def _with_cuts(rows: DataFrame, nodes: list[Node]) -> DataFrame:
@@ -95,6 +98,26 @@ def _sums(rows: DataFrame, value: str) -> dict[int, dict[int, float]]:
     return found
 
 
+def _tied(rows: DataFrame, nodes: list[Node]) -> DataFrame:
+    """The rows of ``nodes`` that have the value in which their node is cut."""
+    return _with_cuts(rows, nodes).where(F.get("at", F.col("axis")) == F.col("value"))
+
+
+def _cut_between(node: Node, texts: dict[int, float], short: dict[int, float], slack: float, bits: int) -> bool:
+    """Cut ``node`` between two ranges of texts if that is near enough to its target.
+
+    Otherwise ``text_cut`` is the range to cut within. ``short`` has the bytes
+    that are still wanted before the cut.
+    """
+    node.text_cut, before = _cut(texts, short[node.first])
+    short[node.first] -= before
+    over = texts[node.text_cut] - short[node.first]
+    if min(short[node.first], over) > slack:
+        return False
+    node.text_cut = (node.text_cut + (over < short[node.first])) << bits
+    return True
+
+
 def with_shards(points: DataFrame, shards: int) -> DataFrame:
     """``points`` (size, at, text_place, row_place, ...) with ``leaf``, the shard that the k-d tree gives them."""
     rows = points.withColumn("leaf", F.lit(0))
@@ -116,19 +139,14 @@ def with_shards(points: DataFrame, shards: int) -> DataFrame:
             wanted = n.size * (n.shards // 2) / n.shards
             n.value, before = _cut(sums[n.first][n.axis], wanted)
             short[n.first] = wanted - before
-        tied = _with_cuts(rows, level).where(F.get("at", F.col("axis")) == F.col("value"))
-        texts = _sums(tied, "text_place")
-        large = []
-        for n in level:
-            n.text_cut, before = _cut(texts[n.first], short[n.first])
-            short[n.first] -= before
-            over = texts[n.first][n.text_cut] - short[n.first]
-            if min(short[n.first], over) > slack:
-                large.append(n)
-            else:
-                n.text_cut += over < short[n.first]
+        large = level
+        for bits in TEXT_BITS:
+            if large:
+                within = _tied(rows, large).where(F.shiftright("text_place", bits + 12) == F.col("text_cut"))
+                texts = _sums(within.withColumn("range", F.shiftright("text_place", bits)), "range")
+                large = [n for n in large if not _cut_between(n, texts[n.first], short, slack, bits)]
         if large:
-            places = _sums(_with_cuts(rows, large).where(F.get("at", F.col("axis")) == F.col("value")).where("text_place = text_cut"), "row_place")
+            places = _sums(_tied(rows, large).where("text_place = text_cut"), "row_place")
             for n in large:
                 n.row_cut, before = _cut(places[n.first], short[n.first])
                 n.row_cut += places[n.first][n.row_cut] / 2 < short[n.first] - before

@@ -118,6 +118,15 @@ def test_shards(docs, texts):
     assert rows.groupby("shard")["size"].sum().max() <= rows["size"].sum() / 6 + rows["size"].max()
 
 
+def test_only_the_large_group_at_a_cut_is_split(spark):
+    text = F.when(F.col("id") < 48_000, F.format_string("%06d", F.col("id") % 12_000)).otherwise("copies")
+    docs = spark.range(120_000).select(F.col("id").alias("doc_id"), text.alias("text"), F.lit("en").alias("lang"), F.lit("s").alias("source"))
+    rows = sharding.shard(docs, shards=2).join(docs, "doc_id").toPandas()
+    shards = rows.groupby("text")["shard"].nunique()
+    assert list(shards[shards > 1].index) == ["copies"]
+    assert rows.groupby("shard")["size"].sum().max() <= 0.501 * rows["size"].sum()
+
+
 def test_mix(docs, texts):
     rows = mixing.mix(docs.select("doc_id", "source", mixing.word_count(docs.text).alias("size")))
     found = rows.toPandas()
