@@ -31,12 +31,13 @@ def small_batches(batches: Iterator[pa.RecordBatch], text: str = "text",
             yield batch.slice(a, b - a)
 
 
-def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The words of all texts, A-Z in lower case, and how many each text has.
+def split_words(texts: pa.Array, lower: bool = True) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, A-Z in lower case unless told otherwise, and how many each text has.
 
     Null texts count as empty.
     """
-    lists = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    texts = pc.fill_null(texts, "")
+    lists = pc.ascii_split_whitespace(pc.ascii_lower(texts) if lower else texts)
     words = lists.flatten()
     owner = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy(zero_copy_only=False))
     real = pc.greater(pc.binary_length(words), 0)
