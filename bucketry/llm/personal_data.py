@@ -41,14 +41,15 @@ DOMAIN_ENDS = "com|org|net|edu|gov|info|biz|io|co|dev|app|de|fr|es|uk|eu"
 _DIGIT_WORD = "|".join(sorted(SPELLED_DIGITS, key=len, reverse=True))
 _AT, _DOT = "at|arroba|arobase", "dot|punkt|point|punto"
 # Bounded numbers of spaces keep the search linear in long blank stretches.
+_FIRST = "".join(sorted({c for w in SPELLED_DIGITS for c in (w[0], w[0].upper())}))
 _DISGUISES = re.compile(
-    rf"""(?P<at>\s{{0,3}}[\[({{<]\s{{0,3}}(?:{_AT}|@)\s{{0,3}}[\])}}>]\s{{0,3}})
-       | (?P<dot>\s{{0,3}}[\[({{<]\s{{0,3}}(?:{_DOT}|\.)\s{{0,3}}[\])}}>]\s{{0,3}})
-       | (?P<worded_at>(?<=[a-z0-9])\s{{1,3}}(?:{_AT})\s{{1,3}}
-            (?=[a-z0-9-]{{1,63}}(?:(?:\.|\s{{1,3}}(?:{_DOT})\s{{1,3}})[a-z0-9-]{{1,63}}){{0,5}}?\s{{1,3}}(?:{_DOT})\s{{1,3}}(?:{DOMAIN_ENDS})\b))
-       | (?P<worded_dot>(?<=[a-z0-9])\s{{1,3}}(?:{_DOT})\s{{1,3}}(?=(?:[a-z0-9-]{{1,63}}\s{{1,3}}(?:{_DOT})\s{{1,3}}){{0,5}}?(?:{DOMAIN_ENDS})\b))
-       | (?P<plus>\bplus\s{{1,3}}(?=(?:{_DIGIT_WORD})\b))
-       | \b(?P<digit>{_DIGIT_WORD})\b""", re.VERBOSE | re.IGNORECASE | re.ASCII)
+    rf"""(?=[\s\[({{<])\s{{0,3}}+[\[({{<]\s{{0,3}}+(?:(?P<at>{_AT}|@)|(?P<dot>{_DOT}|\.))\s{{0,3}}+[\])}}>]\s{{0,3}}
+       | (?<=[a-z0-9])\s{{1,3}}+(?:
+             (?P<worded_at>{_AT})\s{{1,3}}
+             (?=[a-z0-9-]{{1,63}}(?:(?:\.|\s{{1,3}}(?:{_DOT})\s{{1,3}})[a-z0-9-]{{1,63}}){{0,5}}?\s{{1,3}}(?:{_DOT})\s{{1,3}}(?:{DOMAIN_ENDS})\b)
+           | (?P<worded_dot>{_DOT})\s{{1,3}}(?=(?:[a-z0-9-]{{1,63}}\s{{1,3}}(?:{_DOT})\s{{1,3}}){{0,5}}?(?:{DOMAIN_ENDS})\b))
+       | \b(?=[{_FIRST}p])(?:(?P<plus>plus)\s{{1,3}}(?=(?:{_DIGIT_WORD})\b) | (?P<digit>{_DIGIT_WORD})\b)""",
+    re.VERBOSE | re.IGNORECASE | re.ASCII)
 _WRITTEN = {"at": "@", "worded_at": "@", "dot": ".", "worded_dot": ".", "plus": "+"}
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -210,7 +211,8 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     which there are ``n_disguised``.
     """
     plain = F.filter("spans", lambda s: ~s["disguised"])
-    counts = [F.size(F.filter(plain, lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    count = lambda kind: F.size(F.filter(plain, lambda s: s["kind"] == kind)).cast("long")
+    counts = [count(kind).alias(f"n_{kind}") for kind in KINDS]
     return personal_data(read_documents(spark, folder)).select(
         "doc_id", *counts, F.sha2(_written(plain), 256).alias("base_sha256"), _written(F.col("spans")).alias("spans"),
         F.size(F.filter("spans", lambda s: s["disguised"])).cast("long").alias("n_disguised"))

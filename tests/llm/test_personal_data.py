@@ -1,11 +1,13 @@
 """Personal data against plain regular expressions, and disguises that the tests make up."""
 
+import hashlib
+import os
 import random
 import re
 
 import pytest
 
-from bucketry.llm.personal_data import KINDS, identifiers, personal_data
+from bucketry.llm.personal_data import KINDS, document_personal_data, identifiers, personal_data
 
 FORMS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -73,3 +75,16 @@ def test_odd_rows(spark):
     found = sorted((r.doc_id or 0, [(s.kind, s.start, s.end) for s in r.spans]) for r in personal_data(docs).collect())
     assert found == [(0, [("email", 0, 5)]), (1, []), (1, []), (2, []), (3, [("email", 4, 9)]), (4, [("email", 0, 3_000_004)]), (5, [])]
     assert personal_data(docs.limit(0)).count() == 0
+
+
+def test_digests_of_documents(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
+    found = document_personal_data(spark, folder).collect()
+    assert sorted(r.doc_id for r in found) == sorted(texts)
+    for r in found:
+        plain = _plain(texts[r.doc_id])
+        assert [r.n_email, r.n_ip, r.n_card, r.n_phone] == [sum(k == i for _, k, _ in plain) for i in range(4)]
+        written = ",".join(f"{KINDS[kind]}:{start}:{end}" for start, kind, end in plain)
+        assert r.base_sha256 == hashlib.sha256(written.encode()).hexdigest()
+        assert r.n_disguised or r.spans == written
