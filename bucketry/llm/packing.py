@@ -10,9 +10,11 @@ fullest closes first.
 from __future__ import annotations
 
 import os
+import unicodedata
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -24,7 +26,7 @@ from tokenizers import Tokenizer
 
 from bucketry.llm.tables import read_documents, saved
 from bucketry.llm.vocabularies import vocabulary
-from bucketry.llm.words import small_batches
+from bucketry.llm.words import small_batches, split_words
 
 VOCABULARY = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 4096
@@ -32,6 +34,7 @@ END_ID = 1
 GROUP_PIECES = 50_000
 #: More than a group has pieces, which are fewer than twice GROUP_PIECES. Long
 #: pieces come first, and their sequences have to stay open for the short ones.
+#: So with this bound none has to close early; a smaller one saves memory.
 OPEN_SEQUENCES = 1 << 17
 #: Words whose ids a worker process keeps at hand.
 KEPT_WORDS = 1_200_000
@@ -41,13 +44,19 @@ MARKS = "".join(chr(b) for b in range(33, 127) if not chr(b).isalnum())
 def word_parts(word: str) -> tuple[str, str]:
     """A word and the ASCII marks at its end, which the vocabulary never joins.
 
-    Capitals of ASCII words are made small, as the vocabulary does. Words with
-    the start of a special token stay whole.
+    It may join them to a last letter that it splits into a letter and a mark,
+    so such words stay whole, as do those with the start of a special token.
+    Capitals of ASCII words are made small, as the vocabulary does.
     """
+    if word.isalpha() and word.isascii():
+        return word.lower(), ""
     core = word.rstrip(MARKS)
-    if core == word or not core or not core[-1].lower()[-1].isalnum() or "<|" in word:
-        core = word
-    return core.lower() if core.isascii() and "<|" not in core else core, word[len(core) :]
+    if "<|" in word or not core:
+        return word, ""
+    if core.isascii():
+        return core.lower(), word[len(core) :]
+    last = unicodedata.normalize("NFC", core)[-1].lower()[-1]
+    return (core, word[len(core) :]) if last.isalnum() else (word, "")
 
 
 class WordIds(dict):
@@ -62,20 +71,31 @@ class WordIds(dict):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks run side by side already
         self._tokenizer = Tokenizer.from_str(definition)
 
-    def learn(self, words: set[str]) -> None:
+    def _learn(self, words: list[str]) -> None:
         if len(self) > KEPT_WORDS:
             self.clear()
-        new = {w: word_parts(w) for w in words if w not in self}
-        parts = list({p for pair in new.values() for p in pair if p not in self})
-        for part, found in zip(parts, self._tokenizer.encode_batch_fast(parts, add_special_tokens=False)):
-            self[part] = np.array(found.ids, dtype="<u4").tobytes()
-        for word, (core, marks) in new.items():
-            self[word] = self[core] + self[marks]
-
-    def of(self, texts: list[str | None]) -> list[bytes]:
-        split = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        self.learn(set().union(*split))
-        return [b"".join(map(self.__getitem__, words)) for words in split]
+        new = [w for w in words if w not in self]
+        split = list(map(word_parts, new))
+        parts = list(set(chain.from_iterable(split)).difference(self))
+        if parts:
+            found = self._tokenizer.encode(parts, is_pretokenized=True, add_special_tokens=False)
+            ids = np.array(found.ids, dtype="<u4").tobytes()
+            edges = (4 * np.searchsorted(np.array(found.word_ids), np.arange(len(parts) + 1))).tolist()
+            self.update(zip(parts, (ids[a:b] for a, b in zip(edges, edges[1:]))))
+        for word, (core, marks) in zip(new, split):
+            self[word] = self[core] + self[marks] if marks else self[core]
+
+    def of(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text. A null text is empty."""
+        words, sizes = split_words(texts, lower=False)
+        words = words.dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self._learn(distinct)
+        ids = pa.array(list(map(self.__getitem__, distinct)), pa.large_binary()).take(words.indices)
+        _, offsets, values = ids.buffers()
+        edges = np.frombuffer(offsets, dtype=np.int64)[np.concatenate([[0], np.cumsum(sizes)])].tolist() if len(ids) else [0] * (len(sizes) + 1)
+        values = memoryview(values) if values else b""
+        return (bytes(values[a:b]) for a, b in zip(edges, edges[1:]))
 
 
 @lru_cache(maxsize=1)
@@ -95,7 +115,7 @@ def pieces(docs: DataFrame, definition: str, length: int = SEQUENCE_TOKENS) -> D
         ids = word_ids(definition.value)
         for batch in small_batches(batches):
             rows: list[tuple[int, int, int, int, int]] = []
-            for doc, tokens in zip(batch.column("doc_id").to_pylist(), ids.of(batch.column("text").to_pylist())):
+            for doc, tokens in zip(batch.column("doc_id").to_pylist(), ids.of(batch.column("text"))):
                 tokens += END_ID.to_bytes(4, "little")
                 for piece, at in enumerate(range(0, len(tokens), 4 * length)):
                     part = tokens[at : at + 4 * length]
