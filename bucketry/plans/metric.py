@@ -117,10 +117,10 @@ class IncrementalRun:
         """
         this = Batch(run, batch)
         for table in self.tables.values():
-            held = max((v.after for v in table.live() if v.rewrite), default=None)
-            if held is not None and held >= this:
-                if held.run > run:
-                    raise ValueError(f"run {held.run} has taken over the state in {self.folder} from run {run}")
+            held = table.manifest()
+            if held.covers(this):
+                if held.version.run > run:
+                    raise ValueError(f"run {held.version.run} has taken over the state in {self.folder} from run {run}")
                 return
         stored = any(table.live(this) for table in self.tables.values())
         if not stored and self.metric.one_pass:
@@ -141,32 +141,34 @@ class IncrementalRun:
 
     def _newest(self) -> Batch | None:
         """The last batch that every table holds."""
-        newest = [max((v.after for v in table.live()), default=None) for table in self.tables.values()]
+        newest = [table.newest() for table in self.tables.values()]
         return None if None in newest else min(newest)
 
     def compact(self) -> None:
-        """Between two batches, rewrite the state to one row per bucket and remove what that supersedes."""
+        """Between two batches, bring the days that changed to one row per bucket and remove what that supersedes."""
         newest = self._newest()
         if newest is not None:
             for table in self.tables.values():
-                table.rewrite(table.current(newest.following), newest)
+                table.compact(newest)
 
     def correct(self, touched: DataFrame, events: DataFrame) -> None:
         """Let ``events`` alone decide the state of the ``touched`` buckets (a frame with ``time``).
 
         Other buckets keep their stored rows, and touched ones without events
-        lose theirs. Not to be called while a batch is being applied.
+        lose theirs. Only the days of touched buckets are written. Not to be
+        called while a batch is being applied.
         """
         newest = self._newest()
         if newest is None:
             return
         touched = touched.select("time").distinct()
+        days = touched_days(touched)
         events = events.join(touched, "time", "left_semi").persist()
         try:
             fresh = self.metric.step(events, {name: self._empty(name) for name in self.tables})
             for name, table in self.tables.items():
-                kept = table.current(newest.following).join(touched, "time", "left_anti")
-                table.rewrite(kept.unionByName(fresh[name]), newest)
+                kept = table.current(newest.following, days).join(touched, "time", "left_anti")
+                table.replace(days, kept.unionByName(fresh[name]), newest)
         finally:
             events.unpersist()
 

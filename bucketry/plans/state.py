@@ -2,7 +2,7 @@
 
 A state table is a folder of versions, ``<path>/version=<v>/day=<days since
 1970>/part-*.parquet``. A version holds the rows of the buckets that one batch
-of a run touched, or a rewrite of the whole table between two batches. A run is
+of a run touched, or rewritten days as they stand between two batches. A run is
 one writer: a backfill, a resumed run or a streaming query with its own
 checkpoint. The names of versions sort in the order in which they apply.
 
@@ -10,20 +10,24 @@ checkpoint. The names of versions sort in the order in which they apply.
   stored rows. A replayed batch writes its version anew, and the last complete
   attempt counts. A write that was cut short never counts.
 * Lookup: a step reads the latest row of each bucket it touches among
-  versions before its own. The touched days prune partitions at the scan,
-  and a semi join keeps only the touched buckets.
-* Rewrites: the whole table as it stands after a batch, one row per bucket.
-  Readers start from the last rewrite, so a long run stays bounded when the
-  table is rewritten now and then. Versions before it are removed if this
-  process wrote them; those of earlier processes are no longer read.
+  versions before its own. Only folders of the touched days are read, and a
+  semi join keeps only the touched buckets.
+* Compaction: days that several versions hold rows of are rewritten, one row
+  per bucket. All others keep their files, so the cost follows what changed and
+  not the length of the history. A manifest, ``<path>/manifests/<v>``, then
+  lists which versions count for each day. Readers take the last manifest and
+  the versions after it.
+* Removal: rewritten days are removed if this process wrote them. Those of
+  earlier processes are no longer read; :meth:`StateTable.superseded` lists them.
 
 Tables of kind ``append`` (the seen-id sets of exact revenue) keep the rows of
-all versions since the last rewrite: each row is added once, in the version
-that first saw it.
+all versions that count: each row is added once, in the version that first saw
+it.
 """
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -48,7 +52,7 @@ class Batch(NamedTuple):
 
 
 class Version(NamedTuple):
-    """A stored version: a batch's rows, or the whole table after it if ``rewrite`` isn't 0."""
+    """A stored version: a batch's rows, or days rewritten after it if ``rewrite`` isn't 0."""
 
     run: int
     batch: int
@@ -63,6 +67,20 @@ class Version(NamedTuple):
     def name(self) -> str:
         return f"{self.run:06d}-{self.batch:012d}-{self.rewrite:06d}-{self.attempt:06d}"
 
+    @classmethod
+    def named(cls, name: str) -> Version:
+        return cls(*map(int, name.split("-")))
+
+
+class Manifest(NamedTuple):
+    """The versions that count for each day (counted from 1970), as of after a batch."""
+
+    version: Version | None
+    days: dict[int, list[Version]]
+
+    def covers(self, batch: Batch) -> bool:
+        return self.version is not None and self.version.after >= batch
+
 
 def _file_system(spark: SparkSession, path: str):
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
@@ -75,6 +93,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def _matching(spark: SparkSession, pattern: str) -> list[str]:
+    fs, hadoop_path = _file_system(spark, pattern)
+    return [str(s.getPath()) for s in fs.globStatus(hadoop_path) or []]
+
+
 @dataclass
 class StateTable:
     """One versioned table of per-bucket rows keyed by ``time``."""
@@ -84,21 +107,61 @@ class StateTable:
     columns: str  # the columns after ``time``, as DDL
     kind: str = "latest"  # "latest": one current row per bucket; "append": all rows count
 
-    def folder(self, version: Version) -> str:
-        return f"{self.path}/version={version.name}"
+    def folder(self, version: Version, day: int | None = None) -> str:
+        return f"{self.path}/version={version.name}" + ("" if day is None else f"/day={day}")
 
     def _found(self, below: str = "") -> list[Version]:
         """Version folders that hold ``below``, in order."""
-        fs, pattern = _file_system(self.spark, f"{self.path}/version=*{below}")
-        names = [str(s.getPath()).split("/version=")[1].split("/")[0] for s in fs.globStatus(pattern) or []]
-        return sorted(Version(*map(int, name.split("-"))) for name in names)
+        names = [p.split("/version=")[1].split("/")[0] for p in _matching(self.spark, f"{self.path}/version=*{below}")]
+        return sorted(map(Version.named, names))
+
+    def _days_of(self, versions: list[Version]) -> dict[int, list[Version]]:
+        """The days that ``versions`` hold rows of, each with its versions in order."""
+        days: dict[int, list[Version]] = {}
+        if versions:
+            for path in _matching(self.spark, f"{self.path}/version={{{','.join(v.name for v in versions)}}}/day=*"):
+                version, day = path.split("/version=")[1].split("/day=")
+                days.setdefault(int(day), []).append(Version.named(version))
+        return {day: sorted(found) for day, found in days.items()}
+
+    def manifest(self, before: Batch | None = None) -> Manifest:
+        """The last manifest (as of before a batch); without one, no version counts yet."""
+        names = [Version.named(p.rsplit("/", 1)[1]) for p in _matching(self.spark, f"{self.path}/manifests/*-*")]
+        version = max((v for v in names if before is None or v.after < before), default=None)
+        if version is None:
+            return Manifest(None, {})
+        fs, path = _file_system(self.spark, f"{self.path}/manifests/{version.name}")
+        stream = fs.open(path)
+        try:
+            listed = json.loads(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+        return Manifest(version, {int(day): [Version.named(n) for n in found] for day, found in listed.items()})
+
+    def _since(self, manifest: Manifest, before: Batch | None) -> list[Version]:
+        """The batches written after a manifest (and before a batch), by their last complete attempt."""
+        complete = {v[:3]: v for v in self._found("/_SUCCESS")
+                    if not v.rewrite and not manifest.covers(v.after) and (before is None or v.after < before)}
+        return list(complete.values())
 
     def live(self, before: Batch | None = None) -> list[Version]:
-        """The versions that make up the table (as of before a batch): the last rewrite and what follows."""
-        complete = {v[:3]: v for v in self._found("/_SUCCESS") if before is None or v.after < before}
-        versions = list(complete.values())
-        rewrites = [v for v in versions if v.rewrite]
-        return [v for v in versions if v >= rewrites[-1]] if rewrites else versions
+        """The versions that make up the table (as of before a batch), in order."""
+        manifest = self.manifest(before)
+        return sorted({v for found in manifest.days.values() for v in found}) + self._since(manifest, before)
+
+    def newest(self) -> Batch | None:
+        """The last batch that the table holds."""
+        manifest = self.manifest()
+        held = [manifest.version] if manifest.version else []
+        return max((v.after for v in [*held, *self._since(manifest, None)]), default=None)
+
+    def _days(self, before: Batch | None = None) -> dict[int, list[Version]]:
+        """The versions that count for each day."""
+        manifest = self.manifest(before)
+        days = {day: list(found) for day, found in manifest.days.items()}
+        for day, found in self._days_of(self._since(manifest, before)).items():
+            days.setdefault(day, []).extend(found)
+        return days
 
     def write(self, rows: DataFrame, run: int, batch: int, rewrite: int = 0) -> Version:
         """Write the rows of one version; it takes the place of earlier attempts."""
@@ -108,27 +171,62 @@ class StateTable:
         rows.withColumn("day", F.unix_date(day_of("time"))).write.partitionBy("day").parquet(self.folder(version))
         return version
 
-    def rewrite(self, rows: DataFrame, after: Batch) -> None:
-        """Make ``rows`` the whole table as of after a batch, and remove what they supersede.
+    def replace(self, days: list[int], rows: DataFrame, after: Batch) -> None:
+        """Let ``rows`` be all there is on ``days``, as of after a batch; other days keep their files.
 
-        The writer goes on with its next batch. Whoever still reads the older
-        versions has to start again.
+        The writer goes on with its next batch. Whoever still reads what this
+        supersedes has to start again.
         """
-        rewrites = [v.rewrite for v in self.live() if v.after == after]
-        version = self.write(rows, *after, max(rewrites, default=0) + 1)
-        for old in self._found():
-            if old < version and self.folder(old) in _WRITTEN:
-                fs, folder = _file_system(self.spark, self.folder(old))
-                fs.delete(folder, True)
-                _WRITTEN.discard(self.folder(old))
-
-    def rows(self, before: Batch | None = None) -> DataFrame:
-        """Every stored row of the live versions, with its ``version`` and ``day``.
+        counting = self._days(after.following)
+        last = self.manifest().version
+        earlier = [v.rewrite for v in [*self._found(), *([last] if last else [])] if v.after == after]
+        rewrite = 1 + max(earlier, default=0)
+        version = Version(*after, rewrite, 0)
+        if days:
+            version = self.write(rows, *after, rewrite)
+            written = self._days_of([version])
+            counting = {d: found for d, found in counting.items() if d not in days} | written
+        self._publish(Manifest(version, counting))
+        for folder in self.superseded():
+            if folder.split("/day=")[0] in _WRITTEN:
+                fs, path = _file_system(self.spark, folder)
+                fs.delete(path, True)
+
+    def _publish(self, manifest: Manifest) -> None:
+        """Write a manifest under another name first, so that it appears whole or not at all."""
+        name = f"{self.path}/manifests/{manifest.version.name}"
+        fs, draft = _file_system(self.spark, f"{name}.draft")
+        out = fs.create(draft, True)
+        try:
+            out.write(bytearray(json.dumps({day: [v.name for v in found] for day, found in manifest.days.items()}), "utf-8"))
+        finally:
+            out.close()
+        if not fs.rename(draft, _file_system(self.spark, name)[1]):
+            raise OSError(f"another writer has written {name}")
+
+    def superseded(self) -> list[str]:
+        """Folders that no longer count: versions, or days of versions that still count for others."""
+        manifest = self.manifest()
+        old = [v for v in self._found() if manifest.covers(v.after)]
+        counting = {(day, v) for day, found in manifest.days.items() for v in found}
+        used = {v for _, v in counting}
+        days = [self.folder(v, day) for day, found in self._days_of([v for v in old if v in used]).items()
+                for v in found if (day, v) not in counting]
+        return [self.folder(v) for v in old if v not in used] + days
+
+    def compact(self, after: Batch) -> None:
+        """Rewrite the days that several versions hold rows of to one row per bucket, as of after a batch."""
+        several = [day for day, found in self._days(after.following).items() if len(found) > 1]
+        self.replace(several, self.current(after.following, several), after)
+
+    def rows(self, before: Batch | None = None, days: list[int] | None = None) -> DataFrame:
+        """Every stored row that counts, on all days or some, with its ``version`` and ``day``.
 
         The schema is given, so versions without rows read as empty.
         """
         schema = f"time timestamp, {self.columns}, version string, day int"
-        folders = [self.folder(v) for v in self.live(before)]
+        counting = self._days(before)
+        folders = [self.folder(v, day) for day, found in counting.items() if days is None or day in days for v in found]
         if not folders:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
@@ -140,14 +238,13 @@ class StateTable:
         latest = F.max_by(F.struct(*columns), "version")
         return rows.groupBy("time").agg(latest.alias("_s")).select("time", "_s.*")
 
-    def current(self, before: Batch | None = None) -> DataFrame:
+    def current(self, before: Batch | None = None, days: list[int] | None = None) -> DataFrame:
         """The table now, or as of before a batch, without version columns."""
-        return self._latest(self.rows(before))
+        return self._latest(self.rows(before, days))
 
     def lookup(self, touched: DataFrame, before: Batch, days: list[int]) -> DataFrame:
         """Stored rows of the ``touched`` buckets (a frame with ``time``), which lie on ``days``."""
-        rows = self.rows(before).where(F.col("day").isin(days))
-        return self._latest(rows.join(touched.select("time").distinct(), "time", "left_semi"))
+        return self._latest(self.rows(before, days).join(touched.select("time").distinct(), "time", "left_semi"))
 
 
 def touched_days(batch: DataFrame) -> list[int]:

@@ -1,9 +1,12 @@
 import datetime as dt
+import glob
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from bucketry.functions.event_time import parse_iso_utc
+from bucketry.plans import state
 from bucketry.plans.metric import IncrementalRun
 from bucketry.plans.metrics import revenue_exact, unique_users
 from bucketry.plans.state import Version
@@ -150,3 +153,76 @@ def test_a_write_cut_short_between_two_tables_is_made_good(spark):
     run.apply(rows("a", "b", "c"), 0, 1)
     assert [tuple(r) for r in run.report().collect()] == [(T0, 3, 3)]
     assert run.current()["seen"].count() == 3
+
+
+def _files(table):
+    """Every stored file with its time of writing, by day."""
+    found = {}
+    for path in glob.glob(f"{table.path.removeprefix('file:')}/version=*/day=*/*.parquet"):
+        found.setdefault(int(path.split("/day=")[1].split("/")[0]), set()).add((path, os.stat(path).st_mtime_ns))
+    return found
+
+
+def test_compaction_rewrites_only_days_that_changed(spark):
+    metric = unique_users()
+    folder = run_folder(spark, "test_days")
+    run = IncrementalRun(spark, metric, folder)
+    day = 24 * 60
+    run.apply(metric.events(_activity(spark, [(0, "a"), (day, "b"), (2 * day, "c")])), 0, 0)
+    run.compact()
+    first = _files(run.tables["summary"])
+    run.apply(metric.events(_activity(spark, [(day + 1, "d"), (3 * day, "e")])), 0, 1)
+    run.apply(metric.events(_activity(spark, [(3 * day, "f")])), 0, 2)
+    before = _users(run)
+    run.compact()
+    second = _files(run.tables["summary"])
+    days = sorted(second)
+    assert [second[d] == first.get(d) for d in days] == [True, False, True, False]
+    assert all(len({path.split("/version=")[1].split("/")[0] for path, _ in files}) == 1 for files in second.values())
+    assert _users(run) == before and before["2015-05-02 10:00"] == 2.0
+    # A later process reads the same state and goes on with it.
+    later = IncrementalRun(spark, metric, folder)
+    later.apply(metric.events(_activity(spark, [(0, "z")])), 1, 0)
+    assert _users(later) == before | {"2015-05-01 10:00": 2.0}
+    assert later.tables["summary"].superseded() == []
+
+
+def test_what_another_process_wrote_is_listed_and_kept(spark, monkeypatch):
+    metric = unique_users()
+    run = IncrementalRun(spark, metric, run_folder(spark, "test_other_process"))
+    for batch in range(2):
+        run.apply(metric.events(_activity(spark, [(0, f"user {batch}")])), 0, batch)
+    monkeypatch.setattr(state, "_WRITTEN", set())
+    run.compact()
+    table = run.tables["summary"]
+    assert table.superseded() == [table.folder(Version(0, b, 0, 0)) for b in range(2)]
+    assert _users(run) == {"2015-05-01 10:00": 2.0} and len(table._found()) == 3
+
+
+def test_a_compaction_that_was_cut_short_never_counts(spark):
+    metric = unique_users()
+    run = IncrementalRun(spark, metric, run_folder(spark, "test_half_compacted"))
+    for batch in range(2):
+        run.apply(metric.events(_activity(spark, [(0, f"user {batch}")])), 0, batch)
+    table, before = run.tables["summary"], _users(run)
+    table.write(table.current().limit(0), 0, 1, rewrite=1)  # rewritten days without their manifest
+    assert _users(run) == before
+    run.compact()
+    assert _users(run) == before
+
+
+def test_correcting_buckets_leaves_other_days_alone(spark):
+    metric = revenue_exact()
+    columns = "fired_ts timestamp, tx_id string, amount int, modified_at timestamp, file_id bigint, line_no int"
+    rows = lambda *found: metric.events(spark.createDataFrame([(T0 + dt.timedelta(days=d), t, a, T0, 0, 0) for d, t, a in found], columns))
+    run = IncrementalRun(spark, metric, run_folder(spark, "test_correct"))
+    run.apply(rows((0, "a", 1), (1, "b", 2), (1, "c", 3), (2, "d", 4)), 0, 0)
+    before = {name: _files(table) for name, table in run.tables.items()}
+    run.correct(rows((1, "", 0), (2, "", 0)), rows((0, "a", 1), (1, "c", 3)))
+    assert [tuple(r) for r in run.report().orderBy("time").collect()] == [(T0, 1, 1), (T0 + dt.timedelta(days=1), 3, 1)]
+    for name, table in run.tables.items():
+        after = _files(table)
+        first = min(after)
+        assert after[first] == before[name][first] and len(after) == 2
+    run.apply(rows((1, "b", 2), (1, "c", 3)), 0, 1)
+    assert run.report().agg(F.sum("revenue")).first()[0] == 6
