@@ -65,7 +65,7 @@ class Version(NamedTuple):
 
     @property
     def name(self) -> str:
-        return f"{self.run:06d}-{self.batch:012d}-{self.rewrite:06d}-{self.attempt:06d}"
+        return f"{self.run:06d}-{self.batch:018d}-{self.rewrite:06d}-{self.attempt:06d}"
 
     @classmethod
     def named(cls, name: str) -> Version:
