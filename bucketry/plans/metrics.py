@@ -44,8 +44,8 @@ class TrendingTags(Metric):
         self.state = {"summary": ("latest", _HH_DDL)}
 
     def step(self, batch: DataFrame, previous: dict[str, DataFrame]) -> dict[str, DataFrame]:
-        occ = batch.select("time", F.explode("tags").alias("tag"))
-        counts = occ.groupBy("time", "tag").agg(F.count(F.lit(1)).alias("cnt"))
+        occ = batch.select("time", F.explode_outer("tags").alias("tag"))  # a bucket whose events have no tags keeps an empty summary
+        counts = occ.groupBy("time", "tag").agg(F.count("tag").alias("cnt"))
         return {"summary": heavy_hitters.merge_counts_into(previous["summary"], counts, ["time"], self.capacity)}
 
     def report(self, current: dict[str, DataFrame]) -> DataFrame:

@@ -32,31 +32,38 @@ def _in_period(rows: DataFrame, periods: Periods) -> DataFrame:
     return rows.withColumn("period", F.explode(held))
 
 
-def compare_periods(users: IncrementalRun, tags: IncrementalRun, revenue: IncrementalRun, periods: Periods, k: int = 10) -> DataFrame:
-    """One row per period: ``period, users, revenue, transactions, tag_occurrences, top_tags``.
+def values_of_periods(named: DataFrame, users: DataFrame, tags: DataFrame, revenue: DataFrame, k: int = 10) -> DataFrame:
+    """One row per row of ``named`` (period, ...) with the values of its summaries.
 
-    A user active in several buckets counts once. A period without events has
-    zeros and no tags.
+    ``users``, ``tags`` and ``revenue`` are stored rows of the three jobs with
+    the ``period`` that they belong to. Adds ``users, revenue, transactions,
+    tag_occurrences, top_tags``. A user active in several buckets counts once.
+    A period without events has zeros and no tags.
     """
-    spark = users.spark
-    sketches = distinct.merge(_in_period(users.current()["summary"], periods), ["period"])
-    totals = _in_period(revenue.current()["totals"], periods).groupBy("period").agg(
-        F.sum("revenue").alias("revenue"), F.sum("transactions").alias("transactions"))
-    summaries = heavy_hitters.merge(_in_period(tags.current()["summary"], periods), ["period"])
+    sketches = distinct.merge(users, ["period"])
+    totals = revenue.groupBy("period").agg(F.sum("revenue").alias("revenue"), F.sum("transactions").alias("transactions"))
+    summaries = heavy_hitters.merge(tags, ["period"])
     top = heavy_hitters.top_k(summaries.where("total > 0"), ["period"], k).groupBy("period").agg(
         F.array_sort(F.collect_list(F.struct("rank", "tag", "count", "error"))).alias("_top"))
     listed = F.transform("_top", lambda t: F.struct(t["tag"].alias("tag"), t["count"].alias("count"), t["error"].alias("error")))
-    joined = spark.createDataFrame([(p,) for p in periods], "period string")
+    joined = named
     for part in (sketches.select("period", distinct.estimate("sketch").alias("users")), totals,
                  summaries.select("period", F.col("total").alias("tag_occurrences")), top):
         joined = joined.join(part, "period", "left")
     zero = F.lit(0)
     return joined.select(
-        "period", F.coalesce("users", zero).cast("double").alias("users"),
+        *named.columns, F.coalesce("users", zero).cast("double").alias("users"),
         *[F.coalesce(c, zero).cast("long").alias(c) for c in ("revenue", "transactions", "tag_occurrences")],
         F.coalesce(listed, F.array().cast("array<struct<tag:string,count:bigint,error:bigint>>")).alias("top_tags"))
 
 
+def compare_periods(users: IncrementalRun, tags: IncrementalRun, revenue: IncrementalRun, periods: Periods, k: int = 10) -> DataFrame:
+    """One row per period: ``period, users, revenue, transactions, tag_occurrences, top_tags``."""
+    named = users.spark.createDataFrame([(p,) for p in periods], "period string")
+    stored = (users.current()["summary"], tags.current()["summary"], revenue.current()["totals"])
+    return values_of_periods(named, *[_in_period(rows, periods) for rows in stored], k)
+
+
 def campaign_comparison(spark: SparkSession, folder: str, periods: Periods = CAMPAIGN) -> DataFrame:
     """The campaign evening against the same hours a week earlier, after storing the state of all landed files."""
     return compare_periods(
