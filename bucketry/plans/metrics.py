@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bucketry.operators import bloom, distinct, heavy_hitters, revenue
+from bucketry.operators import audience, bloom, distinct, heavy_hitters, quantiles, revenue
 from bucketry.plans.metric import Metric, SummaryMetric
 
 
@@ -28,6 +28,31 @@ def unique_users(width_ms: int = 300_000, lg_k: int = distinct.LG_K) -> SummaryM
     )
 
 
+def user_sets(width_ms: int = 300_000, lg_k: int = audience.LG_K) -> SummaryMetric:
+    """The users of each bucket as sketches that can be intersected."""
+    return SummaryMetric(
+        feed="unique",
+        width_ms=width_ms,
+        ddl="users_sketch binary",
+        build=lambda ev: audience.build(ev, "user_id", ["time"], lg_k),
+        merge=lambda rows: audience.merge(rows, ["time"], lg_k),
+        readout=lambda rows: rows.select("time", audience.estimate().alias("users")),
+    )
+
+
+def delivery_delays(feed: str, width_ms: int = 300_000, k: int = quantiles.K) -> SummaryMetric:
+    """Seconds from firing to landing per bucket; needs the ``modified_at`` of each event's file."""
+    return SummaryMetric(
+        feed=feed,
+        width_ms=width_ms,
+        ddl="values bigint, quantiles binary",
+        value_of=lambda ev: (F.unix_micros("modified_at") - F.unix_micros("fired_ts")) / 1e6,
+        build=lambda ev: quantiles.build(ev, "value", ["time"], k),
+        merge=lambda rows: quantiles.merge(rows, ["time"], k),
+        readout=lambda rows: rows.select("time", "values", quantiles.quantile(0.5).alias("median")),
+    )
+
+
 _HH_DDL = "counters array<struct<tag:string,cnt:bigint>>, offset bigint, total bigint"
 
 
