@@ -13,6 +13,8 @@ Modes:
   file counts (repeats inside that file included), later rows do not.
 * **bloom**: as cross-batch, but "seen before" is asked of a Bloom filter per
   bucket, so false positives drop some first deliveries.
+* **once overall**: an id counts once in the whole feed, even if it comes again
+  in another bucket. A filter that grows with the ids tells which were seen.
 * **raw**: every row counts.
 
 Each mode has a whole-table form (one pass over all files, used by
@@ -28,7 +30,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bucketry.operators import bloom
+from bucketry.operators import bloom, growing_bloom
 from bucketry.operators.hot_keys import join_summaries
 
 PAIR = ["time", "tx_id"]
@@ -184,6 +186,23 @@ def bloom_step(batch: DataFrame, previous: DataFrame, bits: int, hashes: int) ->
     )
 
 
+def first_seen_overall(batch: DataFrame, previous_seen: DataFrame, rate: float) -> DataFrame:
+    """The ids of a batch that count when each counts once in the whole feed: ``segment, tx_id, time, amount``.
+
+    ``batch`` has each row's ``segment`` of the growing filter of seen ids. An
+    id counts by its first row in the order of file, fired_ts and amount.
+    """
+    first = F.min(F.struct("modified_at", "file_id", "fired_ts", "amount", "time")).alias("_k")
+    ids = batch.groupBy("segment", "tx_id").agg(first).select("segment", "tx_id", "_k.time", "_k.amount")
+    return growing_bloom.unseen(ids, "tx_id", previous_seen, rate)
+
+
+def once_overall_totals(batch: DataFrame, fresh: DataFrame, previous_totals: DataFrame) -> DataFrame:
+    """New totals of the buckets that a batch touches, given its ids that count."""
+    delta = fresh.groupBy("time").agg(F.sum(F.col("amount").cast("long")).alias("_rev"), F.count(F.lit(1)).alias("_n"))
+    return _add_totals(batch, delta, previous_totals, ["revenue", "transactions"])
+
+
 def _add_totals(batch: DataFrame, delta: DataFrame, previous: DataFrame, names: list[str]) -> DataFrame:
     touched = batch.select("time").distinct()
     rev, n = names

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bucketry.functions.event_time import FIVE_MINUTES_MS, bucket_start
-from bucketry.plans.state import Batch, StateTable, touched_days
+from bucketry.plans.state import Batch, StateTable
 
 
 @dataclass
@@ -33,15 +33,16 @@ class Metric:
 
     ``state`` maps each state table name to ``(kind, ddl)``, where ``kind`` is
     ``latest`` or ``append`` (see :mod:`bucketry.plans.state`) and ``ddl``
-    the table's columns after ``time``. ``one_pass`` says that ``step`` reads its
-    batch once when nothing is stored yet.
+    the table's columns after ``time``. A third entry names another key than
+    ``time``, which ``events`` has to provide. ``one_pass`` says that ``step``
+    reads its batch once when nothing is stored yet.
     """
 
     one_pass = False
 
     feed: str
     width_ms: int = FIVE_MINUTES_MS
-    state: dict[str, tuple[str, str]] = field(default_factory=dict)
+    state: dict[str, tuple[str, ...]] = field(default_factory=dict)
 
     def events(self, decoded: DataFrame) -> DataFrame:
         """Valid decoded events with their bucket in ``time``."""
@@ -50,6 +51,9 @@ class Metric:
     def step(self, batch: DataFrame, previous: dict[str, DataFrame]) -> dict[str, DataFrame]:
         raise NotImplementedError
 
+    def release(self) -> None:
+        """Called after the rows of a step are written, for metrics that persist what these share."""
+
     def report(self, current: dict[str, DataFrame]) -> DataFrame:
         raise NotImplementedError
 
@@ -99,13 +103,12 @@ class IncrementalRun:
         self.metric = metric
         self.folder = folder.rstrip("/")
         self.tables = {
-            name: StateTable(spark, f"{self.folder}/{name}", columns, kind)
-            for name, (kind, columns) in metric.state.items()
+            name: StateTable(spark, f"{self.folder}/{name}", columns, kind, *key)
+            for name, (kind, columns, *key) in metric.state.items()
         }
 
     def _empty(self, name: str) -> DataFrame:
-        ddl = self.metric.state[name][1]
-        return self.spark.createDataFrame([], f"time timestamp, {ddl}")
+        return self.spark.createDataFrame([], self.tables[name].ddl)
 
     def apply(self, events: DataFrame, run: int, batch: int) -> None:
         """Fold one batch of bucketed events into the state as version ``(run, batch)``.
@@ -128,16 +131,21 @@ class IncrementalRun:
             return
         events = events.persist()
         try:
-            days = touched_days(events)
-            if days:
-                touched = events.select("time").distinct()
-                self._write(events, {name: table.lookup(touched, this, days) for name, table in self.tables.items()}, this)
+            touched = {table.key: (events.select(table.key).distinct(), table) for table in self.tables.values()}
+            parts = {key: table.parts_of(keys) for key, (keys, table) in touched.items()}
+            if all(parts.values()):
+                previous = {name: t.lookup(touched[t.key][0], this, parts[t.key]) for name, t in self.tables.items()}
+                self._write(events, previous, this)
         finally:
             events.unpersist()
 
     def _write(self, events: DataFrame, previous: dict[str, DataFrame], this: Batch) -> None:
-        for name, rows in self.metric.step(events, previous).items():
-            self.tables[name].write(rows, *this)
+        new = self.metric.step(events, previous)
+        try:
+            for name, rows in new.items():
+                self.tables[name].write(rows, *this)
+        finally:
+            self.metric.release()
 
     def _newest(self) -> Batch | None:
         """The last batch that every table holds."""
@@ -155,14 +163,15 @@ class IncrementalRun:
         """Let ``events`` alone decide the state of the ``touched`` buckets (a frame with ``time``).
 
         Other buckets keep their stored rows, and touched ones without events
-        lose theirs. Only the days of touched buckets are written. Not to be
-        called while a batch is being applied.
+        lose theirs. Only the days of touched buckets are written. For metrics
+        whose tables are all keyed by ``time``. Not to be called while a batch
+        is being applied.
         """
         newest = self._newest()
         if newest is None:
             return
         touched = touched.select("time").distinct()
-        days = touched_days(touched)
+        days = next(iter(self.tables.values())).parts_of(touched)
         events = events.join(touched, "time", "left_semi").persist()
         try:
             fresh = self.metric.step(events, {name: self._empty(name) for name in self.tables})

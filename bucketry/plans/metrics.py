@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bucketry.operators import audience, bloom, distinct, heavy_hitters, quantiles, revenue
+from bucketry.operators import audience, bloom, distinct, growing_bloom, heavy_hitters, quantiles, revenue
 from bucketry.plans.metric import Metric, SummaryMetric
 
 
@@ -136,6 +136,39 @@ class RevenueBloom(Metric):
         return current["filters"].select("time", "revenue", "accepted_rows")
 
 
+@dataclass
+class RevenueOnceOverall(Metric):
+    """Revenue counting each ``tx_id`` once in all buckets together; a growing filter holds the seen ids."""
+
+    fp_rate: float = growing_bloom.FALSE_POSITIVES
+
+    def __post_init__(self) -> None:
+        self.state = {
+            "totals": ("latest", "revenue bigint, transactions bigint"),
+            "seen": ("latest", f"filters {growing_bloom.FILTERS_TYPE}", "segment"),
+        }
+
+    def events(self, decoded: DataFrame) -> DataFrame:
+        return super().events(decoded).withColumn("segment", growing_bloom.segment_of(F.col("tx_id")))
+
+    def step(self, batch: DataFrame, previous: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        self.fresh = revenue.first_seen_overall(batch, previous["seen"], self.fp_rate).persist()
+        return {
+            "totals": revenue.once_overall_totals(batch, self.fresh, previous["totals"]),
+            "seen": growing_bloom.insert(self.fresh, "tx_id", previous["seen"], self.fp_rate),
+        }
+
+    def release(self) -> None:
+        self.fresh.unpersist()
+
+    def report(self, current: dict[str, DataFrame]) -> DataFrame:
+        return current["totals"].select("time", "revenue", "transactions")
+
+
+def revenue_once_overall(width_ms: int = 300_000, fp_rate: float = growing_bloom.FALSE_POSITIVES) -> RevenueOnceOverall:
+    return RevenueOnceOverall(feed="revenue", width_ms=width_ms, fp_rate=fp_rate)
+
+
 def revenue_exact(width_ms: int = 300_000) -> RevenueExact:
     return RevenueExact(feed="revenue", width_ms=width_ms)
 

@@ -23,6 +23,9 @@ checkpoint. The names of versions sort in the order in which they apply.
 Tables of kind ``append`` (the seen-id sets of exact revenue) keep the rows of
 all versions that count: each row is added once, in the version that first saw
 it.
+
+A table may have another ``key`` than ``time``: a whole number. Its rows are then
+kept in parts of KEYS_PER_PART neighbouring keys instead of days.
 """
 
 from __future__ import annotations
@@ -31,11 +34,13 @@ import json
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bucketry.functions.event_time import day_of
 
+KEYS_PER_PART = 64
+
 #: Version folders that this process has written and may remove.
 _WRITTEN: set[str] = set()
 
@@ -73,7 +78,7 @@ class Version(NamedTuple):
 
 
 class Manifest(NamedTuple):
-    """The versions that count for each day (counted from 1970), as of after a batch."""
+    """The versions that count for each day (counted from 1970) or part, as of after a batch."""
 
     version: Version | None
     days: dict[int, list[Version]]
@@ -100,15 +105,32 @@ def _matching(spark: SparkSession, pattern: str) -> list[str]:
 
 @dataclass
 class StateTable:
-    """One versioned table of per-bucket rows keyed by ``time``."""
+    """One versioned table of per-bucket rows keyed by ``time``, or by another ``key``."""
 
     spark: SparkSession
     path: str
-    columns: str  # the columns after ``time``, as DDL
-    kind: str = "latest"  # "latest": one current row per bucket; "append": all rows count
+    columns: str  # the columns after the key, as DDL
+    kind: str = "latest"  # "latest": one current row per key; "append": all rows count
+    key: str = "time"
+
+    @property
+    def ddl(self) -> str:
+        return f"{self.key} {'timestamp' if self.key == 'time' else 'bigint'}, {self.columns}"
+
+    @property
+    def part(self) -> str:
+        """The name of the column that divides a version into folders."""
+        return "day" if self.key == "time" else "part"
+
+    def parts_of(self, keys: DataFrame) -> list[int]:
+        """The days or parts of the table that ``keys`` lie in: few, whatever the number of rows."""
+        return [r[0] for r in keys.select(self._part_of_key().alias("p")).distinct().collect()]
+
+    def _part_of_key(self) -> Column:
+        return F.unix_date(day_of("time")) if self.key == "time" else F.expr(f"CAST({self.key} div {KEYS_PER_PART} AS INT)")
 
     def folder(self, version: Version, day: int | None = None) -> str:
-        return f"{self.path}/version={version.name}" + ("" if day is None else f"/day={day}")
+        return f"{self.path}/version={version.name}" + ("" if day is None else f"/{self.part}={day}")
 
     def _found(self, below: str = "") -> list[Version]:
         """Version folders that hold ``below``, in order."""
@@ -119,8 +141,8 @@ class StateTable:
         """The days that ``versions`` hold rows of, each with its versions in order."""
         days: dict[int, list[Version]] = {}
         if versions:
-            for path in _matching(self.spark, f"{self.path}/version={{{','.join(v.name for v in versions)}}}/day=*"):
-                version, day = path.split("/version=")[1].split("/day=")
+            for path in _matching(self.spark, f"{self.path}/version={{{','.join(v.name for v in versions)}}}/{self.part}=*"):
+                version, day = path.split("/version=")[1].split(f"/{self.part}=")
                 days.setdefault(int(day), []).append(Version.named(version))
         return {day: sorted(found) for day, found in days.items()}
 
@@ -168,7 +190,7 @@ class StateTable:
         attempts = [v.attempt for v in self._found() if v[:3] == (run, batch, rewrite)]
         version = Version(run, batch, rewrite, max(attempts, default=-1) + 1)
         _WRITTEN.add(self.folder(version))
-        rows.withColumn("day", F.unix_date(day_of("time"))).write.partitionBy("day").parquet(self.folder(version))
+        rows.withColumn(self.part, self._part_of_key()).write.partitionBy(self.part).parquet(self.folder(version))
         return version
 
     def replace(self, days: list[int], rows: DataFrame, after: Batch) -> None:
@@ -188,7 +210,7 @@ class StateTable:
             counting = {d: found for d, found in counting.items() if d not in days} | written
         self._publish(Manifest(version, counting))
         for folder in self.superseded():
-            if folder.split("/day=")[0] in _WRITTEN:
+            if folder.split(f"/{self.part}=")[0] in _WRITTEN:
                 fs, path = _file_system(self.spark, folder)
                 fs.delete(path, True)
 
@@ -220,11 +242,11 @@ class StateTable:
         self.replace(several, self.current(after.following, several), after)
 
     def rows(self, before: Batch | None = None, days: list[int] | None = None) -> DataFrame:
-        """Every stored row that counts, on all days or some, with its ``version`` and ``day``.
+        """Every stored row that counts, on all days or some, with its ``version`` and ``day`` (or ``part``).
 
         The schema is given, so versions without rows read as empty.
         """
-        schema = f"time timestamp, {self.columns}, version string, day int"
+        schema = f"{self.ddl}, version string, {self.part} int"
         counting = self._days(before)
         folders = [self.folder(v, day) for day, found in counting.items() if days is None or day in days for v in found]
         if not folders:
@@ -232,21 +254,16 @@ class StateTable:
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
-        columns = [c for c in rows.columns if c not in ("time", "version", "day")]
+        columns = [c for c in rows.columns if c not in (self.key, "version", self.part)]
         if self.kind == "append":
-            return rows.select("time", *columns)
+            return rows.select(self.key, *columns)
         latest = F.max_by(F.struct(*columns), "version")
-        return rows.groupBy("time").agg(latest.alias("_s")).select("time", "_s.*")
+        return rows.groupBy(self.key).agg(latest.alias("_s")).select(self.key, "_s.*")
 
     def current(self, before: Batch | None = None, days: list[int] | None = None) -> DataFrame:
         """The table now, or as of before a batch, without version columns."""
         return self._latest(self.rows(before, days))
 
     def lookup(self, touched: DataFrame, before: Batch, days: list[int]) -> DataFrame:
-        """Stored rows of the ``touched`` buckets (a frame with ``time``), which lie on ``days``."""
-        return self._latest(self.rows(before, days).join(touched.select("time").distinct(), "time", "left_semi"))
-
-
-def touched_days(batch: DataFrame) -> list[int]:
-    """The UTC days a batch touches, counted from 1970 (bounded by the calendar, not by rows)."""
-    return [r[0] for r in batch.select(F.unix_date(day_of("time")).alias("d")).distinct().collect()]
+        """Stored rows of the ``touched`` keys (a frame with the key), which lie on ``days``."""
+        return self._latest(self.rows(before, days).join(touched.select(self.key).distinct(), self.key, "left_semi"))
