@@ -266,6 +266,11 @@ PEAK_REVENUE_BUCKETS_SQL = feeds.with_valid(
                   GROUP BY 1) u USING (time)""",
     "unique", "revenue",
 )
+AMOUNTS_PER_HOUR_SQL = feeds.with_valid(
+    f"""SELECT {feeds.bucket_sql('fired_ts', HOUR_MS)} AS time, count(*) AS rows, sum(amount)::BIGINT AS value_sum,
+               min(amount)::BIGINT AS value_min, max(amount)::BIGINT AS value_max FROM transactions GROUP BY 1""",
+    "revenue",
+)
 REDELIVERED_FILES_SQL = """
 WITH rows AS (
   SELECT 'unique' AS feed, file_id, line_no, line FROM activity_lines

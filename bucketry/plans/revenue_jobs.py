@@ -158,8 +158,8 @@ def revenue_state_versions(spark: SparkSession, folder: str) -> DataFrame:
     A pair counts in the file where it first appears, so the total after file
     ``f`` is the running sum, over the bucket's touched files in arrival
     order, of the amounts first counted in each. The window runs over one row
-    per (bucket, touched file), not over transactions. The versions are
-    written as a table keyed by bucket before being returned.
+    per (bucket, touched file), not over transactions. Each file's version is
+    written to a folder of its own before being returned.
     """
     tx = transactions(spark, folder)
     kept = revenue.kept_rows(tx)
@@ -177,8 +177,8 @@ def revenue_state_versions(spark: SparkSession, folder: str) -> DataFrame:
         F.sum(F.coalesce("_n", F.lit(0))).over(order).cast("long").alias("transactions_after"),
     )
     path = run_folder(spark, "revenue_state_versions")
-    versions.withColumn("day", F.to_date(bucket_start("time", DAY_MS))).write.partitionBy("day").parquet(path)
-    return spark.read.parquet(path).select("file_id", "time", "revenue_after", "transactions_after")
+    versions.repartition("file_id").write.partitionBy("file_id").parquet(path)
+    return spark.read.schema(versions.schema).parquet(path).select(*versions.columns)
 
 
 # Expected-result SQL (DuckDB) of the exact revenue reports. ``kept`` holds the one

@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from bucketry.plans import ingest, reports, revenue_jobs, trends, unique_users
+from bucketry.plans import alerts, ingest, reports, revenue_jobs, sessions, trends, unique_users
 from sql_check import compare, duck
 
 CASES = [
@@ -38,6 +38,9 @@ CASES = [
     ("revenue_per_active_user_daily", reports.revenue_per_active_user_daily, reports.REVENUE_PER_ACTIVE_USER_SQL),
     ("revenue_peak_buckets", reports.revenue_peak_buckets, reports.PEAK_REVENUE_BUCKETS_SQL),
     ("duplicate_files", reports.duplicate_files, reports.REDELIVERED_FILES_SQL),
+    ("generic_bucketed_metric", reports.generic_bucketed_metric, reports.AMOUNTS_PER_HOUR_SQL),
+    ("user_sessions_daily", sessions.user_sessions_daily, sessions.DAILY_VISITS_SQL),
+    ("hourly_alerts", alerts.hourly_alerts, alerts.UNUSUAL_HOURS_SQL),
 ]
 
 
