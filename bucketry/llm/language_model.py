@@ -38,6 +38,8 @@ ENDINGS = 2_000
 ENDING_LETTERS = 2
 #: Words whose counts are sent to the tasks; those of all others are joined.
 KNOWN_WORDS = 100_000
+#: Positions whose chances are held at once.
+POSITIONS = 1 << 15
 #: Texts that the states' first distributions are drawn from.
 SEED_TEXTS = 2_000
 
@@ -128,6 +130,11 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
         np.concatenate([np.ones(len(own)), best["words"], rest[1:]]).astype(float))
 
 
+def _parts(positions: int) -> list[slice]:
+    """Cut the positions of texts into parts whose chances fit in memory."""
+    return [slice(a, a + POSITIONS) for a in range(0, positions, POSITIONS)]
+
+
 @dataclass
 class Markov:
     """First-state chances, state changes, and each state's distribution over word classes."""
@@ -136,47 +143,64 @@ class Markov:
     change: np.ndarray
     emit: np.ndarray
 
-    def _forward(self, texts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray], list[np.ndarray]]:
-        """Scaled forward recursion over texts side by side, the longest first.
+    def _forward(self, texts: np.ndarray, active: np.ndarray, before: np.ndarray | None) -> tuple[list[np.ndarray], list[np.ndarray], list[np.ndarray]]:
+        """Scaled forward recursion over some positions of texts side by side, the longest first.
 
-        ``texts`` has a row per position. Returns each text's log10 likelihood,
-        and for each position the states' chances, the scales and the emissions.
+        ``texts`` has a row per position and ``active`` the number of texts
+        that reach it; ``before`` are the states' chances one position earlier.
+        Returns the states' chances, the scales and the emissions by position.
         """
         by_class = np.ascontiguousarray(self.emit.T)
-        active = np.searchsorted(-lengths, -np.arange(len(texts)), side="left")
-        likelihood, chances, scales, emissions = np.zeros(len(lengths)), [], [], []
-        for t, n in enumerate(active):
-            seen = by_class[texts[t, :n]]
-            now = (chances[-1][:n] @ self.change if t else self.first) * seen
+        chances, scales, emissions = [], [], []
+        for row, n in zip(texts, active):
+            seen = by_class[row[:n]]
+            now = (self.first if before is None else before[:n] @ self.change) * seen
             scale = now.sum(1)
             now /= scale[:, None]
-            likelihood[:n] += np.log10(scale)
             chances.append(now)
             scales.append(scale)
             emissions.append(seen)
-        return likelihood, chances, scales, emissions
+            before = now
+        return chances, scales, emissions
 
     def likelihood(self, texts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        return self._forward(texts, lengths)[0]
+        """The log10 likelihood of each text."""
+        active = np.searchsorted(-lengths, -np.arange(len(texts)), side="left")
+        likelihood, before = np.zeros(len(lengths)), None
+        for part in _parts(len(texts)):
+            chances, scales, _ = self._forward(texts[part], active[part], before)
+            for scale in scales:
+                likelihood[: len(scale)] += np.log10(scale)
+            before = chances[-1]
+        return likelihood
 
     def expected_counts(self, texts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Expected first states, state changes and emissions, one after the other."""
-        _, chances, scales, emissions = self._forward(texts, lengths)
-        later = np.ones((0, len(self.first)))
-        change = np.zeros_like(self.change)
-        posterior = [np.zeros(0)] * len(chances)
-        for t in range(len(chances) - 1, -1, -1):
-            beta = np.ones_like(chances[t])
-            if len(later):
-                ahead = emissions[t + 1] * later / scales[t + 1][:, None]
-                change += chances[t][: len(ahead)].T @ ahead
-                beta[: len(ahead)] = ahead @ self.change.T
-            posterior[t] = chances[t] * beta
-            later = beta
-        states = np.concatenate(posterior)
-        seen = np.concatenate([texts[t, : len(p)] for t, p in enumerate(posterior)])
-        emit = [np.bincount(seen, weights=states[:, k], minlength=self.emit.shape[1]) for k in range(len(self.first))]
-        return np.concatenate([posterior[0].sum(0), (change * self.change).ravel(), *emit])
+        """Expected first states, state changes and emissions, one after the other.
+
+        The chances are only kept at the edges of parts of long texts, and
+        computed again from there on the way back.
+        """
+        active = np.searchsorted(-lengths, -np.arange(len(texts)), side="left")
+        parts, edges, found = _parts(len(texts)), [None], None
+        for part in parts:
+            found = self._forward(texts[part], active[part], edges[-1])
+            edges.append(found[0][-1])
+        ahead = np.ones((0, len(self.first)))
+        change, emit = np.zeros_like(self.change), np.zeros_like(self.emit)
+        for part, before in zip(reversed(parts), reversed(edges[:-1])):
+            chances, scales, emissions = found or self._forward(texts[part], active[part], before)
+            found, posterior = None, [np.zeros(0)] * len(chances)
+            for t in range(len(chances) - 1, -1, -1):
+                beta = np.ones_like(chances[t])
+                if len(ahead):
+                    change += chances[t][: len(ahead)].T @ ahead
+                    beta[: len(ahead)] = ahead @ self.change.T
+                posterior[t] = chances[t] * beta
+                ahead = emissions[t] * beta / scales[t][:, None]
+            states = np.concatenate(posterior)
+            seen = np.concatenate([row[:n] for row, n in zip(texts[part], active[part])])
+            emit += [np.bincount(seen, weights=states[:, k], minlength=self.emit.shape[1]) for k in range(len(self.first))]
+        return np.concatenate([posterior[0].sum(0), (change * self.change).ravel(), emit.ravel()])
 
     def updated(self, counts: np.ndarray, background: np.ndarray) -> Markov:
         """The model that fits the expected counts, smoothed a little."""
