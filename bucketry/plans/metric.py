@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bucketry.functions.event_time import FIVE_MINUTES_MS, bucket_start
+from bucketry.functions.json_decode import decode_lines
 from bucketry.plans.state import Batch, StateTable
 
 
@@ -32,7 +33,7 @@ class Metric:
     """Base of all bucketed metrics.
 
     ``state`` maps each state table name to ``(kind, ddl)``, where ``kind`` is
-    ``latest`` or ``append`` (see :mod:`bucketry.plans.state`) and ``ddl``
+    ``latest``, ``append`` or ``sum`` (see :mod:`bucketry.plans.state`) and ``ddl``
     the table's columns after ``time``. A third entry names another key than
     ``time``, which ``events`` has to provide. ``one_pass`` says that ``step``
     reads its batch once when nothing is stored yet.
@@ -44,6 +45,10 @@ class Metric:
     width_ms: int = FIVE_MINUTES_MS
     state: dict[str, tuple[str, ...]] = field(default_factory=dict)
 
+    def decoded(self, lines: DataFrame) -> DataFrame:
+        """Valid events of a stream's lines (file_id, line_no, line, modified_at)."""
+        return decode_lines(lines, self.feed, keep=["modified_at"])
+
     def events(self, decoded: DataFrame) -> DataFrame:
         """Valid decoded events with their bucket in ``time``."""
         return decoded.withColumn("time", bucket_start("fired_ts", self.width_ms))

@@ -22,7 +22,8 @@ checkpoint. The names of versions sort in the order in which they apply.
 
 Tables of kind ``append`` (the seen-id sets of exact revenue) keep the rows of
 all versions that count: each row is added once, in the version that first saw
-it.
+it. In tables of kind ``sum`` the rows of all versions add up, column by column,
+so a batch writes differences and needs no lookup.
 
 A table may have another ``key`` than ``time``: a whole number. Its rows are then
 kept in parts of KEYS_PER_PART neighbouring keys instead of days.
@@ -110,7 +111,7 @@ class StateTable:
     spark: SparkSession
     path: str
     columns: str  # the columns after the key, as DDL
-    kind: str = "latest"  # "latest": one current row per key; "append": all rows count
+    kind: str = "latest"  # "latest": one current row per key; "append": all rows count; "sum": they add up
     key: str = "time"
 
     @property
@@ -257,6 +258,8 @@ class StateTable:
         columns = [c for c in rows.columns if c not in (self.key, "version", self.part)]
         if self.kind == "append":
             return rows.select(self.key, *columns)
+        if self.kind == "sum":
+            return rows.groupBy(self.key).agg(*[F.sum(c).alias(c) for c in columns])
         latest = F.max_by(F.struct(*columns), "version")
         return rows.groupBy(self.key).agg(latest.alias("_s")).select(self.key, "_s.*")
 
