@@ -3,7 +3,8 @@
 Every node of the tree is split at the weighted median of its widest metadata
 dimension, until a leaf holds the bytes of one shard. Only sums per node and
 dimension value reach Spark's driver, so all nodes of a level share a few
-aggregations, whatever the table's size.
+aggregations, whatever the table's size. The narrow rows are written once per
+level, so that no level is computed again.
 """
 
 from __future__ import annotations
@@ -150,7 +151,7 @@ def with_shards(points: DataFrame, shards: int) -> DataFrame:
             for n in large:
                 n.row_cut, before = _cut(places[n.first], short[n.first])
                 n.row_cut += places[n.first][n.row_cut] / 2 < short[n.first] - before
-        rows = _descend(rows, level)
+        rows = saved(_descend(rows, level), "shard-level")
         halves = []
         for n in level:
             half, each = n.shards // 2, n.size / n.shards

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bucketry.llm.samples import labelled_sample
-from bucketry.llm.tables import read_documents, read_labels
+from bucketry.llm.tables import read_documents, read_labels, saved
 from bucketry.llm.words import small_batches, split_words
 
 #: Labelled documents that the model is fitted on, at most.
@@ -77,51 +77,81 @@ class Severity:
         return 1 / (1 + np.exp(self.thresholds - total[:, None]))
 
 
-def fit(texts: pa.Array, toxic: np.ndarray, steps: int = 500, rate: float = 0.05, least_gain: float = 1.0) -> Severity:
-    """Learn the weights and thresholds by gradient descent.
+@dataclass
+class Examples:
+    """Labelled documents by the features that may have a weight: pairs of a document and a feature's place."""
+
+    owner: np.ndarray
+    column: np.ndarray
+    toxic: np.ndarray
+
+    def grades(self, is_word: np.ndarray) -> np.ndarray:
+        """0 for documents that aren't toxic, else 1 and more by the number of marking words."""
+        marks = np.bincount(self.owner, weights=is_word[self.column], minlength=len(self.toxic))
+        return np.where(self.toxic > 0, 1 + np.searchsorted(GRADE_STEPS, marks, side="right"), 0)
+
+    def slopes(self, weights: np.ndarray, thresholds: np.ndarray, above: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How the summed log loss changes with each weight and threshold; ``above`` tells which grades each document exceeds."""
+        total = np.bincount(self.owner, weights=weights[self.column], minlength=len(self.toxic))
+        error = 1 / (1 + np.exp(thresholds - total[:, None])) - above
+        return np.bincount(self.column, weights=error.sum(1)[self.owner], minlength=len(weights)), -error.sum(0)
+
+
+def fit(examples: Examples, names: list[str], steps: int = 500, rate: float = 0.05, least_gain: float = 1.0) -> Severity:
+    """Learn the weights of the features ``names`` and the thresholds by gradient descent.
 
     A weight leaves zero only if it would mend the errors of more than
     ``least_gain`` documents.
     """
-    owner, found = features(texts)
-    coded = found.dictionary_encode()
-    size = len(coded.dictionary)
-    pairs = np.unique(owner * size + coded.indices.to_numpy(zero_copy_only=False))
-    owner, column = pairs // size, pairs % size
-    support = np.bincount(column, minlength=size)
-    in_toxic = np.bincount(column, weights=toxic[owner], minlength=size)
-    base = toxic.mean()
-    surplus = (in_toxic - base * support) / np.sqrt(np.maximum(support * base * (1 - base), 1e-9))
-    used = np.flatnonzero((support >= LEAST_DOCUMENTS) & (surplus >= LEAST_DEVIATION))
-    place = np.full(size, -1)
-    place[used] = np.arange(len(used))
-    is_word = ~pc.ends_with(coded.dictionary, " ").to_numpy(zero_copy_only=False)
-    marks = np.bincount(owner, weights=((place >= 0) & is_word)[column], minlength=len(texts))
-    grades = np.where(toxic > 0, 1 + np.searchsorted(GRADE_STEPS, marks, side="right"), 0)
+    grades = examples.grades(np.array([not n.endswith(" ") for n in names], dtype=float))
     above = (grades[:, None] > np.arange(len(GRADE_STEPS) + 1)).astype(float)
-    keep = place[column] >= 0
-    owner, column = owner[keep], place[column[keep]]
-    weights, thresholds = np.zeros(len(used)), np.arange(1.0, len(GRADE_STEPS) + 2)
-    mean, square = np.zeros(len(used) + len(thresholds)), np.zeros(len(used) + len(thresholds))
+    weights, thresholds = np.zeros(len(names)), np.arange(1.0, len(GRADE_STEPS) + 2)
+    mean, square = np.zeros(len(names) + len(thresholds)), np.zeros(len(names) + len(thresholds))
     for step in range(1, steps + 1):
-        total = np.bincount(owner, weights=weights[column], minlength=len(texts))
-        error = 1 / (1 + np.exp(thresholds - total[:, None])) - above
-        slope = np.bincount(column, weights=error.sum(1)[owner], minlength=len(used))
+        slope, lift = examples.slopes(weights, thresholds, above)
         idle = (weights == 0) & (np.abs(slope) <= least_gain)
-        slope = np.concatenate([np.where(idle, 0, slope + least_gain * np.sign(weights)), -error.sum(0)]) / len(texts)
+        slope = np.concatenate([np.where(idle, 0, slope + least_gain * np.sign(weights)), lift]) / len(above)
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         move = rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
-        weights, thresholds = weights - move[: len(used)], np.sort(thresholds - move[len(used) :])
-    return Severity(coded.dictionary.take(pa.array(used)), weights, thresholds)
+        weights, thresholds = weights - move[: len(names)], np.sort(thresholds - move[len(names) :])
+    return Severity(pa.array(names, pa.string()), weights, thresholds)
+
+
+def _feature_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches):
+        owner, found = features(batch.column("text"))
+        coded = found.dictionary_encode()
+        size = max(len(coded.dictionary), 1)
+        pairs = np.unique(owner * size + coded.indices.to_numpy(zero_copy_only=False))
+        ends = np.searchsorted(pairs // size, np.arange(batch.num_rows + 1)).astype(np.int32)
+        lists = pa.ListArray.from_arrays(pa.array(ends), coded.dictionary.take(pa.array(pairs % size)))
+        yield pa.record_batch({"features": lists, "toxic": batch.column("label").cast(pa.int32())})
 
 
 def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> Severity:
-    """A model fitted on at most ``most`` labelled rows of ``docs``; with none, no text is toxic."""
-    rows = labelled_sample(docs, labels, "toxic", most).select(F.coalesce("text", F.lit("")).alias("text"), "label").toArrow().combine_chunks()
-    if not rows.num_rows:
+    """A model fitted on at most ``most`` labelled rows of ``docs``; with none, no text is toxic.
+
+    Tasks turn the texts into features and count them. Only the features that
+    mark toxic documents, and which document holds which, reach Spark's driver.
+    """
+    sample = labelled_sample(docs, labels, "toxic", most).mapInArrow(_feature_lists, "features array<string>, toxic int")
+    rows = saved(sample.withColumn("row", F.monotonically_increasing_id()), "toxicity-features")
+    number, toxic = rows.agg(F.count("*"), F.sum("toxic")).first()
+    if not number:
         return Severity(pa.array([], pa.string()), np.zeros(0), np.full(len(GRADE_STEPS) + 1, 10.0))
-    rows = rows.sort_by("text")
-    return fit(pa.concat_arrays(rows["text"].chunks), rows["label"].to_numpy().astype(float))
+    share = toxic / number
+    held = rows.select("row", "toxic", F.explode("features").alias("feature"))
+    chance = F.col("documents") * share
+    marking = held.groupBy("feature").agg(F.count("*").alias("documents"), F.sum("toxic").alias("in_toxic")).where(
+        (F.col("documents") >= LEAST_DOCUMENTS)
+        & ((F.col("in_toxic") - chance) / F.sqrt(F.greatest(chance * (1 - share), F.lit(1e-9))) >= LEAST_DEVIATION))
+    names = sorted(r["feature"] for r in marking.select("feature").collect())
+    places = docs.sparkSession.createDataFrame(list(enumerate(names)), "place int, feature string")
+    found = held.join(F.broadcast(places), "feature").groupBy("row").agg(F.sort_array(F.collect_list("place")).alias("places"))
+    bags = rows.select("row", "toxic").join(found, "row", "left").orderBy("toxic", "places").select("toxic", "places").collect()
+    owner = np.repeat(np.arange(number), [len(b["places"] or []) for b in bags])
+    column = np.array([p for b in bags for p in b["places"] or []], dtype=np.int64)
+    return fit(Examples(owner, column, np.array([float(b["toxic"]) for b in bags])), names)
 
 
 def toxicity(docs: DataFrame, model: Severity) -> DataFrame:
