@@ -69,7 +69,7 @@ class FeedArchive:
         added = lines.join(stored.where("is_new").select("file_id", "time"), "file_id")
         rows = kept.unionByName(added).repartitionByRange(1 + size // BYTES_PER_FILE, "time", "file_id", "line_no")
         self._lines.replace(days, rows.sortWithinPartitions("time", "file_id", "line_no"), ONLY_BATCH)
-        self._listing.replace(days, on_days.drop("first", "known", "is_new").coalesce(1), ONLY_BATCH)
+        self._listing.replace(days, on_days.drop("first", "known", "is_new").repartition(day_of("time")), ONLY_BATCH)
 
     def files(self) -> DataFrame:
         """The listing as it landed: ``file_id, feed, path, modified_at, producer``."""
