@@ -226,3 +226,17 @@ def test_correcting_buckets_leaves_other_days_alone(spark):
         assert after[first] == before[name][first] and len(after) == 2
     run.apply(rows((1, "b", 2), (1, "c", 3)), 0, 1)
     assert run.report().agg(F.sum("revenue")).first()[0] == 6
+
+
+def test_many_small_versions_are_read_without_a_job_to_list_them(spark):
+    metric = unique_users()
+    run = IncrementalRun(spark, metric, run_folder(spark, "test_listing"))
+    day = 60 * 24
+    for batch in range(3):
+        run.apply(metric.events(_activity(spark, [(day * d, f"user {batch}") for d in range(14)])), 0, batch)
+    spark.sparkContext.setJobGroup("listing", "reads three versions of 14 days")
+    rows = run.tables["summary"].rows()
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("listing")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert rows.count() == 42
+    assert set(_users(run).values()) == {3.0}
