@@ -2,11 +2,12 @@
 
 import datetime as dt
 import json
+import threading
 
 from pyspark.sql import functions as F
 
 from bucketry.plans.metrics import revenue_exact
-from bucketry.session import run_folder
+from bucketry.session import run_folder, side_by_side
 from bucketry.sources.tables import FEED_FILES_SCHEMA
 from bucketry.streaming import jobs
 
@@ -44,3 +45,27 @@ def test_other_feeds_of_the_listing_are_left_alone(spark):
     other = spark.read.schema(FEED_FILES_SCHEMA).parquet(f"{root}/listing").withColumn("feed", F.lit("unique")).withColumn("path", F.lit("nowhere"))
     other.write.mode("append").parquet(f"{root}/listing")
     assert _run(spark, root) == [(T0, 1, 1)]
+
+
+def test_next_file_is_prepared_while_one_is_in_use(spark):
+    begun = {n: threading.Event() for n in range(3)}
+
+    def make(n):
+        begun[n].set()
+        return n * 10
+
+    made = []
+    for n, value in enumerate(jobs._one_ahead(make, range(3))):
+        made.append(value)
+        assert n == 2 or begun[n + 1].wait(20)
+    assert made == [0, 10, 20]
+
+
+def test_jobs_run_side_by_side(spark):
+    both = threading.Barrier(2, timeout=20)
+
+    def job(n):
+        both.wait()
+        return spark.range(n).count()
+
+    assert side_by_side(lambda: job(3), lambda: job(4)) == [3, 4]
