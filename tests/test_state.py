@@ -240,3 +240,16 @@ def test_many_small_versions_are_read_without_a_job_to_list_them(spark):
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert rows.count() == 42
     assert set(_users(run).values()) == {3.0}
+
+
+def test_buckets_without_new_transactions_keep_their_totals(spark):
+    # Made-up transactions: the second batch repeats an id, and brings a new one to another bucket.
+    later = T0 + dt.timedelta(minutes=5)
+    columns = "fired_ts timestamp, tx_id string, amount int, modified_at timestamp, file_id bigint, line_no int"
+    batches = [[(T0, "a", 5), (later, "b", 7)], [(T0, "a", 900), (later, "c", 1)]]
+    metric = revenue_exact()
+    run = IncrementalRun(spark, metric, run_folder(spark, "test_totals"))
+    for n, rows in enumerate(batches):
+        events = spark.createDataFrame([(*r, T0 + dt.timedelta(days=n), n, i) for i, r in enumerate(rows)], columns)
+        run.apply(run.prepare(metric.events(events)), 0, n)
+    assert sorted(map(tuple, run.report().collect())) == [(T0, 5, 1), (later, 8, 2)]
