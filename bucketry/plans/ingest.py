@@ -52,13 +52,14 @@ def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
     return write_table(spark, feeds.quarantine(spark, folder), "quarantine")
 
 
-def line_quality_by_file(spark: SparkSession, folder: str) -> DataFrame:
-    """Per landed file: lines read, kept and dropped by decoding."""
+def line_quality_by_file(spark: SparkSession, folder: str, events: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Per landed file: lines read, kept and dropped by decoding; ``events`` are the decoded ones per feed, if at hand."""
     files = read_feed_files(spark, folder)
     parts = []
     for feed in feeds.FEEDS:
         lines = feeds.raw_lines(spark, folder, feed).groupBy("file_id").agg(F.count(F.lit(1)).alias("lines"))
-        valid = feeds.events(spark, folder, feed).groupBy("file_id").agg(F.count(F.lit(1)).alias("valid_lines"))
+        kept = feeds.events(spark, folder, feed) if events is None else events[feed]
+        valid = kept.groupBy("file_id").agg(F.count(F.lit(1)).alias("valid_lines"))
         parts.append(lines.join(valid, "file_id", "left").withColumn("feed", F.lit(feed)))
     counts = parts[0].unionByName(parts[1]).unionByName(parts[2])
     joined = files.join(counts, ["file_id", "feed"], "left")

@@ -21,11 +21,11 @@ from bucketry.plans.unique_users import resume_in_two_runs
 from bucketry.session import run_folder
 
 
-def backfill(spark: SparkSession, folder: str, state_folder: str | None = None) -> IncrementalRun:
-    """Build the per-bucket summary table from all landed tag lines in one batch."""
+def backfill(spark: SparkSession, folder: str, state_folder: str | None = None, events: DataFrame | None = None) -> IncrementalRun:
+    """Build the per-bucket summary table from all landed tag lines in one batch; ``events`` are these already decoded."""
     metric = trending_tags()
     run = IncrementalRun(spark, metric, state_folder or run_folder(spark, "trending_tags"))
-    run.apply(metric.events(feeds.events(spark, folder, "trends")), run=0, batch=0)
+    run.apply(metric.events(feeds.events(spark, folder, "trends") if events is None else events), run=0, batch=0)
     return run
 
 

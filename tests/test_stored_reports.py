@@ -1,9 +1,15 @@
 """Reports from stored state, held against exact answers over the landed lines."""
 
+import datetime as dt
+import json
+from collections import Counter
+
 import pytest
 
 from bucketry.functions.event_time import DAY_MS, FIVE_MINUTES_MS, HOUR_MS, WEEK_MS
 from bucketry.plans import feeds, periods, revenue_jobs, stored, trends, unique_users
+from bucketry.session import run_folder
+from bucketry.sources.tables import FEED_FILES_SCHEMA, FEED_TABLES, LINES_SCHEMA
 from sql_check import compare, duck, rows_of
 
 
@@ -103,3 +109,25 @@ def test_state_without_the_worst_producers_files(spark, sf001, con):
     assert want and got.keys() == want.keys()
     for time, (users, *others) in want.items():
         assert got[time][0] == pytest.approx(users, rel=0.05) and list(got[time][1:]) == others
+
+
+def test_lines_are_decoded_once_to_withdraw_files(spark, monkeypatch):
+    # Made-up feeds of two producers; p2 has a line that doesn't decode. Bucket 10:05 has events of p2 only.
+    events = {
+        "unique": [({"user_id": "a"}, {"user_id": "b"}), ({"user_id": "c"}, {"user_id": "c"})],
+        "trends": [({"tags": ["x"]}, {"tags": []}), ({"tags": ["x", "y"]}, {"tags": ["z"]})],
+        "revenue": [({"tx_id": "a", "amount": 5}, {"tx_id": "b", "amount": 7}), ({"tx_id": "a", "amount": 9}, {"tx_id": "c", "amount": 1})],
+    }
+    folder, t0, files = run_folder(spark, "test_withdrawn"), dt.datetime(2015, 5, 1, 10), []
+    for n, (feed, (good, faulty)) in enumerate(events.items()):
+        rows = [(n, i, json.dumps({"fired_ts": "2015-05-01T10:00:00.0Z"} | e)) for i, e in enumerate(good, 1)]
+        rows += [(n + 10, i, json.dumps({"fired_ts": f"2015-05-01T10:0{5 * i - 5}:00.0Z"} | e)) for i, e in enumerate(faulty, 1)]
+        spark.createDataFrame([*rows, (n + 10, 3, "junk")], LINES_SCHEMA).write.parquet(f"{folder}/{FEED_TABLES[feed]}.parquet")
+        files += [(n, feed, f"{n}", t0 + dt.timedelta(days=1), "p1"), (n + 10, feed, f"{n + 10}", t0, "p2")]
+    spark.createDataFrame(files, FEED_FILES_SCHEMA).write.parquet(f"{folder}/feed_files.parquet")
+
+    decoded, decode_lines = Counter(), feeds.decode_lines
+    monkeypatch.setattr(feeds, "decode_lines", lambda lines, feed, *a, **k: decoded.update([feed]) or decode_lines(lines, feed, *a, **k))
+    found = stored.withdraw_producer_files(spark, folder).orderBy("time").collect()
+    assert [tuple(r) for r in found] == [(t0, 2.0, 1, 12, 2), (t0 + dt.timedelta(minutes=5), 0.0, 0, 0, 0)]
+    assert decoded == {"unique": 1, "trends": 1, "revenue": 1}
