@@ -6,6 +6,7 @@ import threading
 
 from pyspark.sql import functions as F
 
+from bucketry.plans.metric import IncrementalRun
 from bucketry.plans.metrics import revenue_exact
 from bucketry.session import run_folder, side_by_side
 from bucketry.sources.tables import FEED_FILES_SCHEMA
@@ -47,6 +48,18 @@ def test_other_feeds_of_the_listing_are_left_alone(spark):
     assert _run(spark, root) == [(T0, 1, 1)]
 
 
+def test_steps_leave_dividing_by_day_to_compaction(spark):
+    root = run_folder(spark, "test_listed_whole")
+    _land(spark, root, [(1, 0, [("a", 1)]), (2, 1, [("a", 5), ("b", 2)])])
+    assert _run(spark, root) == [(T0, 3, 2)]
+    stored = IncrementalRun(spark, revenue_exact(), f"{root}/state")
+    assert not any(table.is_divided() for table in stored.tables.values())
+    stored.compact()
+    assert all(table.is_divided() for table in stored.tables.values())
+    _land(spark, root, [(3, 2, [("b", 900), ("c", 4)])])
+    assert _run(spark, root) == [(T0, 7, 3)]
+
+
 def test_next_file_is_prepared_while_one_is_in_use(spark):
     begun = {n: threading.Event() for n in range(3)}
 

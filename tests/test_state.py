@@ -253,3 +253,27 @@ def test_buckets_without_new_transactions_keep_their_totals(spark):
         events = spark.createDataFrame([(*r, T0 + dt.timedelta(days=n), n, i) for i, r in enumerate(rows)], columns)
         run.apply(run.prepare(metric.events(events)), 0, n)
     assert sorted(map(tuple, run.report().collect())) == [(T0, 5, 1), (later, 8, 2)]
+
+
+def test_small_batches_are_written_whole_and_divided_by_compaction(spark):
+    metric = revenue_exact()
+    columns = "fired_ts timestamp, tx_id string, amount int, modified_at timestamp, file_id bigint, line_no int"
+    rows = lambda *found: metric.events(spark.createDataFrame([(T0 + dt.timedelta(days=d), t, a, T0, 0, 0) for d, t, a in found], columns))
+    values = lambda: [(r.time.day, r.revenue, r.transactions) for r in run.report().orderBy("time").collect()]
+    run = IncrementalRun(spark, metric, run_folder(spark, "test_whole"))
+    run.apply(rows((0, "a", 1), (1, "b", 2), (2, "c", 3)), 0, 0, divided=False)
+    run.apply(rows((1, "b", 900), (1, "d", 4)), 0, 1, divided=False)
+    table = run.tables["totals"]
+    folders = lambda: glob.glob(f"{table.path.removeprefix('file:')}/version=*/day=*")
+    assert len(folders()) == 2 and not table.is_divided()
+    assert values() == [(1, 1, 1), (2, 6, 2), (3, 3, 1)]
+    assert {r.day for r in table.rows().collect()} == {16556, 16557, 16558}
+    run.compact()
+    assert len(folders()) == 3 and table.is_divided()
+    assert values() == [(1, 1, 1), (2, 6, 2), (3, 3, 1)]
+    # Days that only a whole batch holds keep their rows when others are corrected.
+    run.apply(rows((3, "e", 5), (4, "f", 6), (0, "a", 900)), 0, 2, divided=False)
+    run.correct(rows((1, "", 0), (3, "", 0)), rows((1, "d", 4)))
+    assert values() == [(1, 1, 1), (2, 4, 1), (3, 3, 1), (5, 6, 1)]
+    run.apply(rows((4, "f", 900), (4, "g", 1)), 0, 3)
+    assert values()[-1] == (5, 7, 2)
