@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from bucketry.plans.metric import IncrementalRun
 from bucketry.plans.metrics import revenue_exact
-from bucketry.session import run_folder, side_by_side
+from bucketry.session import run_folder, session_for_small_steps, side_by_side
 from bucketry.sources.tables import FEED_FILES_SCHEMA
 from bucketry.streaming import jobs
 
@@ -60,6 +60,26 @@ def test_steps_leave_dividing_by_day_to_compaction(spark):
     assert _run(spark, root) == [(T0, 7, 3)]
 
 
+def test_small_files_are_folded_in_one_task(spark, monkeypatch):
+    files = [(1, 0, [("a", 1), ("a", 7)]), (2, 1, [("a", 5), ("b", 2)])]
+    in_one_task = []
+    apply = IncrementalRun.apply
+    monkeypatch.setattr(IncrementalRun, "apply", lambda self, *a, **k: in_one_task.append(self.one_task) or apply(self, *a, **k))
+    for small_file in (jobs.SMALL_FILE, 0):
+        monkeypatch.setattr(jobs, "SMALL_FILE", small_file)
+        root = run_folder(spark, "test_listed_small")
+        _land(spark, root, files)
+        assert _run(spark, root) == [(T0, 3, 2)]
+    assert in_one_task == [True, True, False, False]
+
+
+def test_small_steps_leave_the_session_alone(spark):
+    before = spark.conf.getAll
+    small = session_for_small_steps(spark)
+    assert spark.conf.getAll == before
+    assert small.conf.get("spark.sql.session.timeZone") == "UTC" and small.conf.get("spark.sql.shuffle.partitions") == "1"
+
+
 def test_next_file_is_prepared_while_one_is_in_use(spark):
     begun = {n: threading.Event() for n in range(3)}
 
