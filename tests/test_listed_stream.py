@@ -7,7 +7,7 @@ import threading
 from pyspark.sql import functions as F
 
 from bucketry.plans.metric import IncrementalRun
-from bucketry.plans.metrics import revenue_exact
+from bucketry.plans.metrics import revenue_exact, revenue_once_overall
 from bucketry.session import run_folder, session_for_small_steps, side_by_side
 from bucketry.sources.tables import FEED_FILES_SCHEMA
 from bucketry.streaming import jobs
@@ -73,6 +73,23 @@ def test_small_files_are_folded_in_one_task(spark, monkeypatch):
     assert in_one_task == [True, True, False, False]
 
 
+def test_ids_count_once_overall_in_one_task(spark):
+    run = IncrementalRun(spark, revenue_once_overall(), run_folder(spark, "test_one_task"), one_task=True)
+    step, partitions = run.metric.step, []
+
+    def counted(batch, previous):
+        partitions.extend(rows.rdd.getNumPartitions() for rows in [batch, *previous.values()])
+        return step(batch, previous)
+
+    run.metric.step = counted
+    for n, rows in enumerate([[("a", 0, 1), ("b", 6, 2)], [("a", 6, 50), ("c", 6, 4)]]):  # a comes again in the next bucket
+        data = [(n, T0 + dt.timedelta(days=n), T0 + dt.timedelta(minutes=m), i, a) for i, m, a in rows]
+        events = spark.createDataFrame(data, "file_id bigint, modified_at timestamp, fired_ts timestamp, tx_id string, amount int")
+        run.apply(run.metric.events(events.repartition(3)), 0, n)
+    assert partitions == [1] * 6
+    assert sorted(map(tuple, run.report().collect())) == [(T0, 1, 1), (T0 + dt.timedelta(minutes=5), 6, 2)]
+
+
 def test_small_steps_leave_the_session_alone(spark):
     before = spark.conf.getAll
     small = session_for_small_steps(spark)
