archive_landed_files: read each feed's contents once for all steps

Symptom: archive_landed_files read every landed line seven times and every archived line once, because both additions and the final check each worked out the fingerprints and sizes of the files again.
Evidence: over 0.12 GB of landed tables the query read 43.1 million rows, wrote 577 MB of shuffle data and took 326 CPU seconds a GB.
Fix: fingerprints() now also gives the bytes of text of each file, in the same pass. The archive writes these contents as a small table with one row per file, which both additions and the check use. Callers that add files without it get the same result as before.
Effect: at 1 GB of input CPU 1084 -> 858 s, shuffle 5.93 -> 4.82 GB, spill 0.00 -> 0.00 GB, read 8.37 -> 5.52 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 1174 -> 1174 MB; at 6 GB of input CPU 4878 -> 3755 s, shuffle 35.74 -> 29.07 GB, spill 8.85 -> 8.44 GB, read 61.06 -> 33.29 GB, longest task 38 -> 32 s, peak JVM execution memory of a task 1141 -> 1242 MB; with hot keys, at 1 GB of input CPU 1097 -> 1025 s, shuffle 5.93 -> 4.82 GB, spill 0.00 -> 0.00 GB, read 8.37 -> 5.52 GB, longest task 16 -> 23 s, peak JVM execution memory of a task 1208 -> 1174 MB.

@@ -45,13 +45,20 @@ class FeedArchive:
         """Every archived file: ``time`` (of arrival), its columns, and ``original_file_id`` if it repeats another."""
         return self._listing.current()
 
-    def add(self, files: DataFrame, lines: DataFrame) -> None:
-        """Archive the ``files`` of a landed listing that aren't in the archive yet, with their ``lines``."""
+    def contents(self, files: DataFrame, lines: DataFrame) -> DataFrame:
+        """The fingerprints of the feed's ``files``, written as a table so that several steps can use them without reading the ``lines`` again."""
+        listed = files.where(F.col("feed") == self.feed).select("file_id")
+        return write_table(self.spark, fingerprints(lines.join(listed, "file_id", "left_semi")), f"contents_{self.feed}")
+
+    def add(self, files: DataFrame, lines: DataFrame, contents: DataFrame | None = None) -> None:
+        """Archive the ``files`` of a landed listing that aren't in the archive yet, with their ``lines``.
+
+        ``contents`` of these files, or of more, are computed here unless given.
+        """
         held = self.listing()
         new = files.where(F.col("feed") == self.feed).join(held.select("file_id"), "file_id", "left_anti")
-        landed = lines.join(new.select("file_id"), "file_id", "left_semi")
-        sizes = landed.groupBy("file_id").agg(F.sum(F.octet_length("line")).alias("bytes"))
-        described = new.join(fingerprints(landed), "file_id", "left").join(sizes, "file_id", "left").select(
+        contents = self.contents(new, lines) if contents is None else contents
+        described = new.join(contents, "file_id", "left").select(
             F.col("modified_at").alias("time"), "file_id", "path", "producer", "fp1", "fp2",
             *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("lines", "bytes")], F.lit(True).alias("is_new"))
         every = described.unionByName(held.withColumnRenamed("original_file_id", "known").withColumn("is_new", F.lit(False)), True)
@@ -81,10 +88,11 @@ class FeedArchive:
         stored = self._lines.current().select(F.col("file_id").alias("source"), "line_no", "line")
         return stored.join(sources, "source").select("file_id", "line_no", "line")
 
-    def check(self, files: DataFrame, lines: DataFrame) -> None:
-        """Raise an error unless the archive gives back the ``lines`` of all ``files`` of its feed."""
+    def check(self, files: DataFrame, lines: DataFrame, contents: DataFrame | None = None) -> None:
+        """Raise an error unless the archive gives back the ``lines`` of all ``files`` of its feed; ``contents`` as in :meth:`add`."""
         listed = files.where(F.col("feed") == self.feed).select("file_id")
-        landed = fingerprints(lines.join(listed, "file_id", "left_semi")).withColumn("here", F.lit(1))
+        contents = self.contents(files, lines) if contents is None else contents
+        landed = contents.join(listed, "file_id", "left_semi").withColumn("here", F.lit(1))
         restored = fingerprints(self.lines().join(listed, "file_id", "left_semi")).withColumn("there", F.lit(1))
         wrong = landed.join(restored, ["file_id", *CONTENT], "full").where("here IS NULL OR there IS NULL").select("file_id").first()
         if wrong:
@@ -110,9 +118,10 @@ def archive_landed_files(spark: SparkSession, folder: str, archive: str | None =
     parts = []
     for feed in feeds.FEEDS:
         kept, lines = FeedArchive(spark, archive, feed), read_lines(spark, folder, feed)
-        kept.add(files.where(day_of("modified_at") < F.lit(newest)), lines)
-        kept.add(files, lines)
-        kept.check(files, lines)
+        contents = kept.contents(files, lines)
+        kept.add(files.where(day_of("modified_at") < F.lit(newest)), lines, contents)
+        kept.add(files, lines, contents)
+        kept.check(files, lines, contents)
         parts.append(kept.overview())
     return parts[0].union(parts[1]).union(parts[2])
 

@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from bucketry.plans import archive as archives
 from bucketry.plans.archive import ARCHIVED_PER_DAY_SQL, FeedArchive, archive_landed_files
 from bucketry.session import run_folder
 from bucketry.sources.tables import FEED_FILES_SCHEMA, LINES_SCHEMA
@@ -44,3 +45,21 @@ def test_other_days_keep_their_files(spark):
         first = stored() if n == 0 else first
     assert len(first) == 1 and stored() == first
     assert archive.lines().count() == 3
+
+
+def test_landed_lines_are_fingerprinted_once(spark, sf001, monkeypatch):
+    read = []
+    fingerprints = archives.fingerprints
+    monkeypatch.setattr(archives, "fingerprints", lambda lines: read.extend(lines.inputFiles()) or fingerprints(lines))
+    archive_landed_files(spark, sf001)
+    landed = [path.rsplit("/", 1)[1] for path in read if "_lines.parquet" in path]
+    assert sorted(landed) == ["activity_lines.parquet", "revenue_lines.parquet", "tag_lines.parquet"]
+
+
+def test_repeated_rows_and_missing_texts_are_kept(spark):
+    files = spark.createDataFrame([(i, "revenue", f"/landing/{i}", DAY, None) for i in (1, 2)], FEED_FILES_SCHEMA)
+    rows = [(1, 1, "\u00e9"), (1, 1, "\u00e9"), (1, 2, None)]
+    archive = FeedArchive(spark, run_folder(spark, "test_archive_odd"), "revenue")
+    archive.add(files, spark.createDataFrame(rows, LINES_SCHEMA))
+    assert sorted(map(tuple, archive.lines().collect()), key=str) == rows
+    assert {(r.file_id, r.lines, r.bytes) for r in archive.listing().collect()} == {(1, 2, 4), (2, 0, 0)}
