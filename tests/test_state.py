@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from bucketry.functions.event_time import parse_iso_utc
-from bucketry.plans import state
+from bucketry.plans import feeds, state
 from bucketry.plans.metric import IncrementalRun
 from bucketry.plans.metrics import revenue_exact, unique_users
 from bucketry.plans.state import Version
+from bucketry.plans.unique_users import SPLIT_AT, split_by_arrival
 from bucketry.session import run_folder
 
 T0 = dt.datetime(2015, 5, 1, 10, 0)
@@ -277,3 +278,19 @@ def test_small_batches_are_written_whole_and_divided_by_compaction(spark):
     assert values() == [(1, 1, 1), (2, 4, 1), (3, 3, 1), (5, 6, 1)]
     run.apply(rows((4, "f", 900), (4, "g", 1)), 0, 3)
     assert values()[-1] == (5, 7, 2)
+
+
+def test_each_of_two_runs_decodes_only_its_own_files(spark, sf001):
+    events = revenue_exact().events(feeds.events(spark, sf001, "revenue", arrival=True))
+    files = feeds.read_feed_files(spark, sf001).where("feed = 'revenue'")
+    for part, join in zip(split_by_arrival(events, files, SPLIT_AT), ("LeftSemi", "LeftAnti")):
+        plan = part._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.rindex("parseJson") < plan.index(f"Join {join}")
+
+
+def test_every_event_belongs_to_one_of_two_runs(spark):
+    files = spark.createDataFrame([(1, T0), (2, T0 + dt.timedelta(days=1)), (3, None)], "file_id long, modified_at timestamp")
+    events = spark.createDataFrame([(i,) for i in (1, 1, 2, 3, 4, None)], "file_id long")
+    early, late = split_by_arrival(events, files, T0 + dt.timedelta(days=1))
+    assert [r.file_id for r in early.collect()] == [1, 1]
+    assert sorted((r.file_id for r in late.collect()), key=str) == [2, 3, 4, None]
