@@ -51,22 +51,28 @@ def tag_replay_free_trends(spark: SparkSession, folder: str) -> DataFrame:
 def related_tags(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """For every tag, the ``k`` tags that share the largest part of their events with it.
 
-    Each pair is counted once per event and in one direction; the other
-    direction is added after the counts are summed.
+    Each pair is counted once per event and in one direction, also every tag with
+    itself, so that the same counts tell how many events hold a tag and the lines
+    are decoded once. The other direction is added when the similarity is known.
     """
-    events = feeds.events(spark, folder, "trends").select(F.array_distinct("tags").alias("tags"))
-    sizes = events.select(F.explode("tags").alias("tag")).groupBy("tag").agg(F.count(F.lit(1)).alias("events"))
-    pairs = (
-        events.select("tags", F.explode("tags").alias("tag"))
-        .select("tag", F.explode(F.filter("tags", lambda t: t > F.col("tag"))).alias("related_tag"))
+    events = feeds.events(spark, folder, "trends").select(F.sort_array(F.array_distinct("tags")).alias("tags"))
+    # All conditions stand before the counting. Spark would move later ones there, for one use of the counts only, and count again for the others.
+    counts = (
+        events.select("tags", F.posexplode("tags").alias("_pos", "tag"))
+        .select("tag", F.explode(F.slice("tags", F.col("_pos") + 1, F.size("tags"))).alias("related_tag"))
+        .where("tag IS NOT NULL AND related_tag IS NOT NULL")
         .groupBy("tag", "related_tag").agg(F.count(F.lit(1)).alias("together"))
     )
-    both = pairs.unionByName(pairs.select(F.col("related_tag").alias("tag"), F.col("tag").alias("related_tag"), "together"))
+    with_itself = F.when(F.col("tag") == F.col("related_tag"), F.col("together"))
+    sizes = counts.groupBy("tag").agg(F.sum(with_itself).alias("events"))
     others = sizes.select(F.col("tag").alias("related_tag"), F.col("events").alias("_others"))
-    alike = both.join(sizes, "tag").join(others, "related_tag").withColumn(
+    alike = counts.join(sizes, "tag").join(others, "related_tag").withColumn(
         "similarity", F.col("together") / (F.col("events") + F.col("_others") - F.col("together")))
+    there = F.struct("tag", "related_tag", "events")
+    back = F.struct(F.col("related_tag").alias("tag"), F.col("tag").alias("related_tag"), F.col("_others").alias("events"))
+    both = alike.select("together", "similarity", F.inline(F.when(F.col("tag") != F.col("related_tag"), F.array(there, back))))
     order = Window.partitionBy("tag").orderBy(F.desc("similarity"), F.desc("together"), "related_tag")
-    return alike.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+    return both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
         "tag", "rank", "related_tag", "events", "together", "similarity")
 
 

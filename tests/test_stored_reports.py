@@ -71,6 +71,24 @@ def test_trends_without_replayed_files(spark, sf001, con):
     _check_bounds(found, _exact_tags(con, FIVE_MINUTES_MS, f"file_id NOT IN ({replays})"))
 
 
+def test_related_tags_decode_the_lines_once(spark, sf001):
+    related = trends.related_tags(spark, sf001)
+    related.collect()
+    final = related._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert final.count("Generate inline(filter(array(struct(fired_ts") == 1
+
+
+def test_related_tags_of_odd_events(spark):
+    # Made-up tag events: repeated tags and lines, one tag alone, none, a missing tag and a line without text.
+    tags = ['"b", "a", "b"', '"a", "b"', '"a", "A"', '"alone"', "", '"a", null']
+    lines = [f'{{"fired_ts": "2015-05-01T10:00:00.0Z", "tags": [{t}]}}' for t in tags] + [None]
+    folder = run_folder(spark, "test_related_tags")
+    rows = [(1, n, line) for n, line in enumerate(lines)] + [(2, 0, lines[0])]
+    spark.createDataFrame(rows, LINES_SCHEMA).write.parquet(f"{folder}/tag_lines.parquet")
+    assert sorted(map(tuple, trends.related_tags(spark, folder).collect())) == [
+        ("A", 1, "a", 1, 1, 1 / 4), ("a", 1, "b", 4, 3, 3 / 4), ("a", 2, "A", 4, 1, 1 / 4), ("b", 1, "a", 3, 3, 3 / 4)]
+
+
 def test_related_tags(spark, sf001, con):
     got, want = compare(trends.related_tags(spark, sf001), con, trends.RELATED_TAGS_SQL)
     assert got == want and got
